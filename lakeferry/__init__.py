@@ -17,6 +17,15 @@ Layout:
 - ``streaming`` Structured Streaming versions of the continuous jobs
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __all__ = ["__version__"]
 
 __version__ = "0.1.0"
+
+# Python code that runs inside Spark tasks (pandas UDFs, grouped functions) is
+# shipped with the task by value, so executors need no installed copy of the
+# package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions import paths
 from lakeferry.functions.json import (
-    has_string_id, json_array, json_long, json_string, json_text, license_name, vget, vtype,
+    has_string_id, json_array, json_is_object, json_long, json_string, json_text, license_name,
+    sql_literal, vget, vtype,
 )
 from lakeferry.functions.ranking import latest_by, sequence_within
 from lakeferry.functions.types import spark_type_of, sql_type_of, top_all_integer, trim_blanks

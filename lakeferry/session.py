@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,17 +32,20 @@ def build_session(master: str | None = None, app_name: str = "lakeferry",
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder jobs may write intermediate tables to.
+    """The shared folder jobs write intermediate and output tables to.
 
-    It is the cluster's ``spark.checkpoint.dir``; callers that run without one
-    (tests, a laptop) must set it before calling.
+    It is the cluster's checkpoint folder (``spark.checkpoint.dir``). When a
+    local-mode session has none, a fresh temporary folder is set as its
+    checkpoint folder; on a cluster the setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    return root.rstrip("/")
+    root = tempfile.mkdtemp(prefix="lakeferry-")
+    spark.sparkContext.setCheckpointDir(root)
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
