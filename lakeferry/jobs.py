@@ -258,3 +258,135 @@ def union_staged_parts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The largest staged dataset's parts concatenated by header name, as text."""
     listing = _t(spark, base_dir).staged_files
     return stg.union_by_name(listing, largest_staged_dataset(listing))
+
+
+# ----------------------------------------------------------- copy & catalog
+
+def stage_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stage the data pages of each dataset's newest valid request; one row per part."""
+    from lakeferry.plans import ingest
+    return ingest.stage_pages(spark, _t(spark, base_dir), ingest.fresh_lake(spark))
+
+
+def publish_staged(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish every staged folder of the stage area listing as a typed table."""
+    from lakeferry.plans import copy, ingest
+    t = _t(spark, base_dir)
+    return copy.publish_staged(spark, t.staged_files, t.dataset_descriptors, ingest.fresh_lake(spark))
+
+
+def ingest_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole copy for every requested dataset, with one summary row each."""
+    from lakeferry.plans import ingest
+    return ingest.ingest_datasets(spark, _t(spark, base_dir), ingest.fresh_lake(spark),
+                                  run_time=DEFAULT_RUN_TIME)
+
+
+def published_table_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish each dataset's latest complete crawl and query the largest table with SQL."""
+    from lakeferry.plans import ingest
+    return ingest.published_table_scan(spark, _t(spark, base_dir), ingest.fresh_lake(spark))
+
+
+def publish_empty_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish datasets whose complete crawl has no rows as empty typed tables."""
+    from lakeferry.plans import ingest
+    return ingest.publish_empty_datasets(spark, _t(spark, base_dir), ingest.fresh_lake(spark))
+
+
+def save_descriptors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Save each latest good descriptor as a document in the stage area."""
+    from lakeferry.plans import ingest
+    return ingest.save_descriptors(spark, _t(spark, base_dir), ingest.fresh_lake(spark))
+
+
+def register_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append one catalog record per dataset with a valid descriptor; return the appended records."""
+    from lakeferry.plans import copy, ingest
+    t = _t(spark, base_dir)
+    catalog_dir = f"{ingest.fresh_lake(spark)}/catalog"
+    copy.seed_catalog(t.catalog_entries, catalog_dir)
+    built = desc.catalog_entry_build(t.dataset_descriptors, t.portals)
+    table = copy.append_catalog_records(spark, catalog_dir, built, DEFAULT_RUN_TIME)
+    at = F.lit(DEFAULT_RUN_TIME).cast("timestamp_ntz")
+    return table.where(F.col("registered_at") == at).select(*copy.ENTRY_FIELDS, "registered_at")
+
+
+def catalog_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Upsert freshly built records into the catalog's current view and write it."""
+    from lakeferry.plans import ingest
+    t = _t(spark, base_dir)
+    merged = cat.merge_current(cat.catalog_current(t.catalog_entries),
+                               desc.catalog_entry_build(t.dataset_descriptors, t.portals), DEFAULT_RUN_TIME)
+    out_dir = f"{ingest.fresh_lake(spark)}/catalog-current"
+    merged.write.parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+# ------------------------------------------------------- profiles & models
+
+def portal_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return rep.portal_inventory(t.portals, t.dataset_descriptors, t.portal_pages, t.staged_files,
+                                t.catalog_entries)
+
+
+def column_cardinality_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    from lakeferry.operators import profiles
+    return profiles.column_cardinality_approx(_t(spark, base_dir).portal_pages)
+
+
+def approx_top_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    from lakeferry.operators import profiles
+    return profiles.approx_top_values(_t(spark, base_dir).portal_pages)
+
+
+def numeric_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    from lakeferry.operators import profiles
+    t = _t(spark, base_dir)
+    return profiles.numeric_quantiles_approx(t.portal_pages, t.dataset_descriptors)
+
+
+def category_suggestion(spark: SparkSession, base_dir: str) -> DataFrame:
+    from lakeferry.operators import classify
+    return classify.category_suggestion(_t(spark, base_dir).dataset_descriptors)
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    from lakeferry.session import fresh_dir
+    root = fresh_dir(spark, name)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def stream_decode_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decode the page log as a stream and return the decoded table it keeps."""
+    from lakeferry.streaming import jobs as sj
+    out, ck = _stream_dirs(spark, "stream-decode")
+    sj.run_decode_pages(sj.table_stream(spark, base_dir, "portal_pages"), out, ck)
+    return sj.decoded_view(spark, out)
+
+
+def stream_hourly_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly portal load kept up to date from the page stream."""
+    from lakeferry.streaming import jobs as sj
+    out, ck = _stream_dirs(spark, "stream-hourly")
+    sj.run_hourly_load(sj.table_stream(spark, base_dir, "portal_pages"), out, ck)
+    return sj.hourly_view(spark, out)
+
+
+def stream_catalog_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The catalog's current view kept in step with the descriptor fetch stream."""
+    from lakeferry.streaming import jobs as sj
+    out, ck = _stream_dirs(spark, "stream-catalog")
+    sj.run_catalog_upsert(sj.table_stream(spark, base_dir, "dataset_descriptors"), out, ck)
+    return sj.catalog_view(spark, out, _t(spark, base_dir).portals)
+
+
+def stream_crawl_progress(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each request's resume state tracked from the page stream."""
+    from lakeferry.streaming import jobs as sj
+    out, ck = _stream_dirs(spark, "stream-progress")
+    sj.run_crawl_progress(sj.table_stream(spark, base_dir, "portal_pages"), out, ck)
+    return sj.progress_view(spark, out)

@@ -55,7 +55,7 @@ def with_row_counts(accepted: DataFrame) -> DataFrame:
     return accepted.withColumn("n_rows", F.coalesce(n, F.lit(0)).cast("long"))
 
 
-def decode_accepted(accepted: DataFrame) -> DataFrame:
+def decode_accepted(accepted: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per dataset row of the given accepted pages.
 
     JSON values: strings as they are, booleans as 'true'/'false', JSON null as
@@ -63,7 +63,7 @@ def decode_accepted(accepted: DataFrame) -> DataFrame:
     CSV values: empty fields are NULL; header names bind values, and a name
     repeated in the header keeps its first column.
     """
-    keys = ["request_id", "dataset_id", "page_offset"]
+    keys = ["request_id", "dataset_id", "page_offset", *carry]
     json_part = accepted.where(F.col("format") == "json").select(
         *keys, F.posexplode(F.from_json("body", "array<map<string,string>>")).alias("row_index", "fields"))
     recs = accepted.where(F.col("format") == "csv").select(*keys, csv_records(F.col("body")).alias("recs"))
@@ -162,15 +162,22 @@ def dataset_row_counts(pages: DataFrame) -> DataFrame:
 
 
 def resume_requests(pages: DataFrame) -> DataFrame:
-    """Whether each request's crawl finished, and the offset to resume it at.
+    """Whether each request's crawl finished, and the offset to resume it at."""
+    acc = with_row_counts(accepted_pages(pages)).select("request_id", "page_offset", "page_limit", "n_rows")
+    base = pages.groupBy("request_id").agg(F.first("dataset_id").alias("dataset_id"),
+                                          F.max("page_limit").alias("page_limit"))
+    return resume_from(acc, base)
+
+
+def resume_from(acc: DataFrame, base: DataFrame) -> DataFrame:
+    """Resume state from accepted pages (request_id, page_offset, page_limit, n_rows).
 
-    The resume offset is the smallest multiple of the page limit without an
+    ``base`` lists every request (request_id, dataset_id, page_limit). The
+    resume offset is the smallest multiple of the page limit without an
     accepted page. It is found with an anti-join of page numbers against their
     successors on (request_id, number), which spreads any request over many
-    tasks, instead of walking the sequence in one task.
+    tasks instead of walking its sequence in one task.
     """
-    acc = with_row_counts(accepted_pages(pages)).select(
-        "request_id", "page_offset", "page_limit", "n_rows")
     acc = acc.withColumn("i", F.floor(F.col("page_offset") / F.col("page_limit")).cast("long"))
     succ = acc.select("request_id", (F.col("i") - 1).alias("i"))
     last_of_run = acc.join(succ, on=["request_id", "i"], how="left_anti")
@@ -184,8 +191,6 @@ def resume_requests(pages: DataFrame) -> DataFrame:
     below_empty = acc.join(stats.select("request_id", "first_empty"), on="request_id") \
         .where(nonempty & (F.col("i") < F.col("first_empty"))) \
         .groupBy("request_id").agg(F.count(F.lit(1)).alias("nonempty_below"))
-    base = pages.groupBy("request_id").agg(F.first("dataset_id").alias("dataset_id"),
-                                          F.max("page_limit").alias("page_limit"))
     out = (base.join(stats, "request_id", "left").join(first_missing, "request_id", "left")
            .join(below_empty, "request_id", "left"))
     complete = F.coalesce(

@@ -94,3 +94,30 @@ def freshness_report(descriptors: DataFrame, pages: DataFrame) -> DataFrame:
     lag = F.when(stale, F.expr("timestampdiff(HOUR, crawled_at, rows_updated_at)"))
     return out.select("domain", "dataset_id", "rows_updated_at", "crawled_at", stale.alias("stale"),
                       lag.cast("long").alias("lag_hours"))
+
+
+def portal_inventory(portals: DataFrame, descriptors: DataFrame, pages: DataFrame,
+                     listing: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per portal: datasets described, columns, datasets crawled, staged and registered."""
+    from lakeferry.functions import paths
+    from lakeferry.operators.catalog import catalog_current
+
+    fields = desc.descriptor_fields(descriptors)
+    described = fields.groupBy("domain").agg(
+        F.countDistinct("dataset_id").alias("described"),
+        F.coalesce(F.sum("column_count"), F.lit(0)).cast("long").alias("columns"))
+    crawled = pages.groupBy("domain").agg(F.countDistinct("dataset_id").alias("crawled"))
+    folders = listing.select(paths.stage_folder_of(F.col("path")).alias("dataset_id")).distinct() \
+        .where(F.col("dataset_id") != "")
+    fetched = descriptors.select("domain", "dataset_id").distinct()
+    staged = folders.join(fetched, "dataset_id").groupBy("domain").agg(
+        F.countDistinct("dataset_id").alias("staged"))
+    registered = (catalog_current(entries)
+                  .select(F.regexp_extract("table_path", r"/delta/([^/]+)/", 1).alias("domain"))
+                  .groupBy("domain").agg(F.count(F.lit(1)).alias("registered")))
+    out = portals.select("portal_id", "domain")
+    for part in (described, crawled, staged, registered):
+        out = out.join(part, "domain", "left")
+    return out.select("portal_id", "domain",
+                      *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                        for c in ("described", "columns", "crawled", "staged", "registered")])
