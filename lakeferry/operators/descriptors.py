@@ -348,3 +348,78 @@ def descriptor_changes(descriptors: DataFrame) -> DataFrame:
                        F.explode(changes).alias("x"))
     return out.select("domain", "dataset_id", "fetch_id", "previous_fetch_id",
                       F.col("x.change").alias("change"), F.col("x.field_name").alias("field_name"))
+
+
+# Reference SQL (DuckDB) over dataset_descriptors and portals; tests compare
+# the jobs with it. LATEST_GOOD_SQL is the latest good descriptor selection.
+LATEST_GOOD_SQL = """
+SELECT domain, dataset_id, fetch_id, fetched_at, raw FROM (
+  SELECT *, row_number() OVER (PARTITION BY domain, dataset_id ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+  FROM dataset_descriptors
+  WHERE http_status = 200 AND coalesce(json_valid(raw), false)
+    AND json_type(raw) = 'OBJECT' AND json_type(raw, '$.id') = 'VARCHAR')
+WHERE rn = 1
+"""
+
+
+def _duck_string(path: str) -> str:
+    return f"CASE WHEN json_type(raw, '{path}') = 'VARCHAR' THEN raw ->> '{path}' END"
+
+
+def _duck_long(path: str) -> str:
+    return (f"CASE WHEN json_type(raw, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+            f"THEN CAST(json_extract(raw, '{path}') AS BIGINT) END")
+
+
+DESCRIPTOR_FIELDS_SQL = f"""
+SELECT domain, dataset_id,
+       {_duck_string('$.id')} AS id, {_duck_string('$.name')} AS name,
+       {_duck_string('$.description')} AS description, {_duck_string('$.category')} AS category,
+       {_duck_long('$.publicationDate')} AS publication_date, {_duck_long('$.rowsUpdatedAt')} AS rows_updated_at,
+       coalesce({_duck_string('$.license.name')}, 'Unknown') AS license_name,
+       CAST(CASE WHEN json_type(raw, '$.columns') = 'ARRAY' THEN json_array_length(raw, '$.columns') END
+            AS INTEGER) AS column_count,
+       CAST(coalesce(CASE WHEN json_type(raw, '$.tags') = 'ARRAY' THEN json_array_length(raw, '$.tags') END, 0)
+            AS INTEGER) AS tag_count
+FROM ({LATEST_GOOD_SQL})
+"""
+
+LICENSE_BREAKDOWN_SQL = f"""
+SELECT domain, coalesce({_duck_string('$.license.name')}, 'Unknown') AS license_name,
+       count(DISTINCT dataset_id) AS datasets
+FROM ({LATEST_GOOD_SQL}) GROUP BY 1, 2
+"""
+
+LAKE_LOCATIONS_SQL = f"""
+SELECT domain, dataset_id, replace(id, '-', '_') AS table_name, 'stage/' || id || '/' AS stage_path,
+       regexp_replace('stage/' || id || '/', '/+$', '') || '/metadata.json' AS descriptor_path,
+       'stage/' || id || '/PART-000.csv' AS first_part_path,
+       's3://lake-raw/delta/' || domain || '/' || id AS table_path
+FROM (SELECT *, raw ->> '$.id' AS id FROM ({LATEST_GOOD_SQL}))
+"""
+
+COLUMN_TYPES_SQL = f"""
+WITH l AS ({LATEST_GOOD_SQL}),
+c AS (
+  SELECT l.domain, l.dataset_id, i AS ordinal, json_extract(l.raw, '$.columns[' || i || ']') AS c
+  FROM l, range(CAST(CASE WHEN json_type(l.raw, '$.columns') = 'ARRAY'
+                     THEN json_array_length(l.raw, '$.columns') ELSE 0 END AS BIGINT)) AS t(i)),
+t AS (
+  SELECT c.*,
+    CASE WHEN json_type(c, '$.fieldName') = 'VARCHAR' THEN c ->> '$.fieldName' END AS field_name,
+    CASE WHEN json_type(c, '$.dataTypeName') = 'VARCHAR' THEN c ->> '$.dataTypeName' END AS data_type_name,
+    json_type(c, '$.cachedContents.top') = 'ARRAY' AND coalesce((
+      SELECT bool_and(coalesce(json_type(e, '$.item') = 'VARCHAR'
+                  AND regexp_full_match(trim(e ->> '$.item'), '[+-]?[0-9]+')
+                  AND TRY_CAST(trim(e ->> '$.item') AS BIGINT) IS NOT NULL, false))
+      FROM (SELECT unnest(CAST(json_extract(c, '$.cachedContents.top') AS JSON[])) AS e)), true) AS all_int
+  FROM c)
+SELECT domain, dataset_id, CAST(ordinal AS INTEGER) AS ordinal, field_name, data_type_name,
+  CASE spark_type WHEN 'BIGINT' THEN 'INTEGER' WHEN 'DOUBLE' THEN 'FLOAT' WHEN 'STRING' THEN 'VARCHAR'
+                  WHEN 'TIMESTAMP_NTZ' THEN 'TIMESTAMP' ELSE 'BOOLEAN' END AS sql_type,
+  spark_type
+FROM (SELECT t.*, CASE data_type_name WHEN 'text' THEN 'STRING' WHEN 'date' THEN 'TIMESTAMP_NTZ'
+        WHEN 'boolean' THEN 'BOOLEAN'
+        WHEN 'number' THEN CASE WHEN coalesce(all_int, false) THEN 'BIGINT' ELSE 'DOUBLE' END
+        ELSE 'STRING' END AS spark_type FROM t)
+"""

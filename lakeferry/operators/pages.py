@@ -299,3 +299,40 @@ def late_pages(pages: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
         .where(F.expr("timestampdiff(MICROSECOND, fetched_at, received_at)") > threshold_seconds * 1_000_000)
     p = p.dropDuplicates(["page_id"])
     return p.withColumn("lag_seconds", lag)
+
+
+# Reference SQL (DuckDB) for the page health reports over portal_pages and
+# dataset_descriptors; tests compare the jobs with it.
+LATE_PAGES_SQL = """
+SELECT DISTINCT page_id, domain, dataset_id, fetched_at, received_at,
+       (epoch_us(received_at) - epoch_us(fetched_at)) // 1000000 AS lag_seconds
+FROM portal_pages
+WHERE epoch_us(received_at) - epoch_us(fetched_at) > CAST(3600000000 AS BIGINT)
+"""
+
+PORTAL_LOAD_HOURLY_SQL = """
+WITH p AS (SELECT DISTINCT ON (page_id) * FROM portal_pages)
+SELECT domain, date_trunc('hour', fetched_at) AS hour_start, count(*) AS fetches,
+       count(*) FILTER (WHERE http_status <> 200) AS failed,
+       CAST(coalesce(sum(strlen(body)), 0) AS BIGINT) AS body_bytes,
+       count(DISTINCT dataset_id) AS datasets
+FROM p GROUP BY 1, 2
+"""
+
+FETCH_ERRORS_SQL = """
+WITH f AS (
+  SELECT domain, 'page' AS kind, http_status, dataset_id, fetched_at
+  FROM (SELECT DISTINCT ON (page_id) * FROM portal_pages)
+  UNION ALL
+  SELECT domain, 'descriptor' AS kind, http_status, dataset_id, fetched_at FROM dataset_descriptors)
+SELECT domain, kind, http_status, count(*) AS failures, count(DISTINCT dataset_id) AS datasets,
+       min(fetched_at) AS first_at, max(fetched_at) AS last_at
+FROM f WHERE http_status <> 200 GROUP BY 1, 2, 3
+"""
+
+CRAWL_CONSISTENCY_SQL = """
+WITH p AS (SELECT DISTINCT ON (page_id) * FROM portal_pages WHERE http_status = 200 AND body IS NOT NULL)
+SELECT domain, dataset_id, page_limit, page_offset, count(*) AS fetches, count(DISTINCT body) AS versions,
+       min(fetched_at) AS first_at, max(fetched_at) AS last_at
+FROM p GROUP BY 1, 2, 3, 4 HAVING count(DISTINCT body) >= 2
+"""

@@ -115,3 +115,43 @@ def request_turnaround(requests: DataFrame, pages: DataFrame) -> DataFrame:
 
 def accepted_page_count(pages: DataFrame) -> DataFrame:
     return accepted_pages(pages).groupBy("request_id").agg(F.count(F.lit(1)).alias("pages"))
+
+
+# Reference SQL (DuckDB) over ingest_requests and portals; tests compare with it.
+REQUEST_VALIDATION_SQL = """
+WITH n AS (
+  SELECT request_id, requested_at,
+         regexp_replace(regexp_replace(lower(trim(domain)), '^https?://', ''), '/+$', '') AS domain,
+         lower(trim(dataset_id, ' ' || chr(9))) AS dataset_id,
+         CAST(coalesce(page_size, 2000) AS INTEGER) AS page_size,
+         coalesce(lower(page_format), 'json') AS page_format
+  FROM ingest_requests),
+r AS (
+  SELECT n.*, CASE
+    WHEN dataset_id IS NULL OR dataset_id = '' THEN 'missing_id'
+    WHEN NOT regexp_full_match(dataset_id, '[a-z0-9]{4}-[a-z0-9]{4}') THEN 'bad_id'
+    WHEN domain NOT IN (SELECT domain FROM portals) THEN 'unknown_domain'
+    WHEN page_size < 1 THEN 'bad_page_size'
+    WHEN page_format NOT IN ('json', 'csv') THEN 'bad_format' END AS reason
+  FROM n)
+SELECT request_id, domain, dataset_id, page_size, page_format, reason IS NULL AS valid, reason FROM r
+"""
+
+LATEST_REQUEST_PER_DATASET_SQL = """
+WITH r AS (
+  SELECT request_id, requested_at,
+         regexp_replace(regexp_replace(lower(trim(domain)), '^https?://', ''), '/+$', '') AS domain,
+         lower(trim(dataset_id, ' ' || chr(9))) AS dataset_id,
+         CAST(coalesce(page_size, 2000) AS INTEGER) AS page_size,
+         coalesce(lower(page_format), 'json') AS page_format
+  FROM ingest_requests),
+v AS (
+  SELECT * FROM r
+  WHERE dataset_id IS NOT NULL AND regexp_full_match(dataset_id, '[a-z0-9]{4}-[a-z0-9]{4}')
+    AND domain IN (SELECT domain FROM portals) AND page_size >= 1 AND page_format IN ('json', 'csv'))
+SELECT domain, dataset_id, request_id, page_size, page_format, requested_at, requests FROM (
+  SELECT *, count(*) OVER (PARTITION BY domain, dataset_id) AS requests,
+         row_number() OVER (PARTITION BY domain, dataset_id ORDER BY requested_at DESC, request_id DESC) AS rn
+  FROM v)
+WHERE rn = 1
+"""

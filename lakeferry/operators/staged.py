@@ -301,3 +301,11 @@ def typed_csv_scan(listing: DataFrame, dataset_id: str, keep_path: bool = False)
 def part_number(path: F.Column) -> F.Column:
     """The number n of a part file named PART-n.csv."""
     return F.regexp_extract(path, r"PART-([0-9]+)\.csv$", 1).cast("int")
+
+
+# Reference SQL (DuckDB) over the staged_files listing; tests compare with it.
+STAGED_FILE_LIST_SQL = """
+SELECT path, regexp_extract(path, '/stage/([^/]+)/', 1) AS dataset_id,
+       regexp_extract(path, '([^/]*)$', 1) AS file_name, length
+FROM staged_files WHERE suffix(path, '.csv')
+"""
