@@ -48,6 +48,23 @@ def decode_utf8(data: bytes | None) -> str | None:
         return None
 
 
+def first_record(text: str | None) -> list[str] | None:
+    """The header (first record) of a CSV document, without reading the rest."""
+    if text is None:
+        return None
+    if text.startswith(_BOM):
+        text = text[1:]
+    for row in csv.reader(io.StringIO(text, newline=""), strict=False):
+        if row:
+            return row
+    return None
+
+
+@F.pandas_udf(ArrayType(StringType()))
+def _header_bytes(contents: pd.Series) -> pd.Series:
+    return contents.map(lambda b: first_record(decode_utf8(b)))
+
+
 @F.pandas_udf(ArrayType(ArrayType(StringType())))
 def _split_text(texts: pd.Series) -> pd.Series:
     return texts.map(split_csv_document)
@@ -68,6 +85,11 @@ def csv_records_from_bytes(content: Column) -> Column:
     return _split_bytes(content)
 
 
+def csv_header_from_bytes(content: Column) -> Column:
+    """Header of a CSV document given as BINARY; NULL when it is not UTF-8 or empty."""
+    return _header_bytes(content)
+
+
 def render_csv_line(values: Column) -> Column:
     """One CSV record from an array of strings: every value quoted, quotes
     doubled, NULL written as an empty unquoted field. Runs on the JVM."""

@@ -46,6 +46,21 @@ def accepted_pages(pages: DataFrame) -> DataFrame:
     return latest.withColumn("format", F.lower("content_type"))
 
 
+def accepted_counts(pages: DataFrame) -> DataFrame:
+    """The response that counts for each (request_id, page_offset), with its row
+    count but without its body.
+
+    Rows are counted where each response already sits, before any shuffle, and
+    only slim columns are shuffled to pick the latest response: audits never
+    move page bodies across the network.
+    """
+    ok = pages.where((F.col("http_status") == 200) & F.col("body").isNotNull()) \
+        .withColumn("format", F.lower("content_type"))
+    counted = with_row_counts(ok).drop("body")
+    return latest_by(counted, ["request_id", "page_offset"], ["fetched_at", "page_id"],
+                     ["domain", "dataset_id", "page_limit", "content_type", "format", "n_rows"])
+
+
 def with_row_counts(accepted: DataFrame) -> DataFrame:
     """Add ``n_rows``, the number of data records of each accepted page."""
     json_rows = F.expr("json_array_length(body)")
@@ -55,25 +70,31 @@ def with_row_counts(accepted: DataFrame) -> DataFrame:
     return accepted.withColumn("n_rows", F.coalesce(n, F.lit(0)).cast("long"))
 
 
-def decode_accepted(accepted: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """One row per dataset row of the given accepted pages.
+def page_records(accepted: DataFrame) -> DataFrame:
+    """Add ``recs``, the decoded records of each accepted page (array<map<string,string>>).
 
     JSON values: strings as they are, booleans as 'true'/'false', JSON null as
     NULL and nested values as compact JSON text; absent keys stay absent.
     CSV values: empty fields are NULL; header names bind values, and a name
-    repeated in the header keeps its first column.
+    repeated in the header keeps its first column. Decoding stays on the page's
+    own row, so nothing is shuffled.
     """
+    csv = csv_records(F.when(F.col("format") == "csv", F.col("body")))
+    recs_csv = F.expr(
+        "transform(slice(_csv, 2, greatest(size(_csv) - 1, 0)), rec -> "
+        "map_from_arrays(array_distinct(_csv[0]), transform(array_distinct(_csv[0]), "
+        "h -> nullif(try_element_at(rec, CAST(nullif(array_position(_csv[0], h), 0) AS INT)), ''))))")
+    recs_json = F.from_json("body", "array<map<string,string>>")
+    return (accepted.withColumn("_csv", csv)
+            .withColumn("recs", F.when(F.col("format") == "json", recs_json)
+                        .when(F.col("format") == "csv", recs_csv))
+            .drop("_csv"))
+
+
+def decode_accepted(accepted: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per dataset row of the given accepted pages (see ``page_records``)."""
     keys = ["request_id", "dataset_id", "page_offset", *carry]
-    json_part = accepted.where(F.col("format") == "json").select(
-        *keys, F.posexplode(F.from_json("body", "array<map<string,string>>")).alias("row_index", "fields"))
-    recs = accepted.where(F.col("format") == "csv").select(*keys, csv_records(F.col("body")).alias("recs"))
-    csv_part = recs.select(
-        *keys, F.col("recs")[0].alias("header"),
-        F.posexplode(F.expr("slice(recs, 2, greatest(size(recs) - 1, 0))")).alias("row_index", "rec"))
-    csv_part = csv_part.select(*keys, "row_index", F.expr(
-        "map_from_arrays(array_distinct(header), transform(array_distinct(header), "
-        "h -> nullif(try_element_at(rec, CAST(nullif(array_position(header, h), 0) AS INT)), '')))").alias("fields"))
-    out = json_part.unionByName(csv_part)
+    out = page_records(accepted).select(*keys, F.posexplode("recs").alias("row_index", "fields"))
     return out.select(*keys, F.col("row_index").cast("int").alias("row_index"), "fields")
 
 
@@ -104,8 +125,7 @@ def request_page_stats(pages: DataFrame) -> DataFrame:
         F.sum(F.col("copies") - 1).alias("repeated_deliveries"),
         F.count(F.when(F.col("http_status") != 200, True)).alias("failed_fetches"),
     )
-    acc = with_row_counts(accepted_pages(pages)).select(
-        "request_id", "page_offset", "page_limit", "fetched_at", "n_rows")
+    acc = accepted_counts(pages).select("request_id", "page_offset", "page_limit", "fetched_at", "n_rows")
     nonempty = F.col("n_rows") > 0
     stats = acc.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("pages"),
@@ -163,7 +183,7 @@ def dataset_row_counts(pages: DataFrame) -> DataFrame:
 
 def resume_requests(pages: DataFrame) -> DataFrame:
     """Whether each request's crawl finished, and the offset to resume it at."""
-    acc = with_row_counts(accepted_pages(pages)).select("request_id", "page_offset", "page_limit", "n_rows")
+    acc = accepted_counts(pages).select("request_id", "page_offset", "page_limit", "n_rows")
     base = pages.groupBy("request_id").agg(F.first("dataset_id").alias("dataset_id"),
                                           F.max("page_limit").alias("page_limit"))
     return resume_from(acc, base)
@@ -214,8 +234,7 @@ def find_dataset_end(pages: DataFrame) -> DataFrame:
     (offsets 0, L, 2L, 4L, ...) and the bisection that follows make, which grows
     with the logarithm of the page count.
     """
-    acc = with_row_counts(accepted_pages(pages)).select(
-        "request_id", "page_offset", "page_limit", "n_rows")
+    acc = accepted_counts(pages).select("request_id", "page_offset", "page_limit", "n_rows")
     acc = acc.withColumn("i", F.floor(F.col("page_offset") / F.col("page_limit")).cast("long"))
     nonempty = F.col("n_rows") > 0
     first_empty = acc.groupBy("request_id").agg(F.min(F.when(~nonempty, F.col("i"))).alias("e"))

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeferry.functions import paths
-from lakeferry.functions.csv_text import csv_records_from_bytes
+from lakeferry.functions.csv_text import csv_header_from_bytes, csv_records_from_bytes
 from lakeferry.functions.json import json_array, json_long, json_string, license_name
 from lakeferry.functions.strict_cast import as_double_expr, cast_text, fails
 from lakeferry.functions.types import is_integer_text
@@ -72,17 +72,20 @@ def folder_descriptors(listing: DataFrame) -> DataFrame:
 
 
 def classified_files(listing: DataFrame) -> DataFrame:
-    """Every .csv file with its folder descriptor, parsed records and reject reason."""
+    """Every .csv file with its folder descriptor, header and reject reason.
+
+    Only the header line is parsed here; full records are parsed for accepted
+    files only (``accepted_files``). ``content`` is kept for that step.
+    """
     files = listing.where(F.col("path").endswith(".csv")).select(
         "path", paths.stage_folder_of(F.col("path")).alias("dataset_id"), "length", "content")
     d = folder_descriptors(listing).select("dataset_id", "field_names", "bind", "columns")
     files = files.join(d, on="dataset_id", how="left")
     files = files.withColumn("utf8", F.is_valid_utf8(F.col("content").cast("string")))
     valid_text = F.col("utf8")
-    recs = csv_records_from_bytes(F.when((F.col("length") > 0) & valid_text
-                                         & F.col("field_names").isNotNull(), F.col("content")))
-    files = files.withColumn("records", recs).drop("content")
-    files = files.withColumn("header", F.col("records")[0])
+    header = csv_header_from_bytes(F.when((F.col("length") > 0) & valid_text
+                                          & F.col("field_names").isNotNull(), F.col("content")))
+    files = files.withColumn("header", header)
     known = F.expr("coalesce(exists(header, h -> array_contains(field_names, h)), false)")
     reason = (F.when(F.col("length") == 0, "empty")
               .when(~valid_text, "not_utf8")
@@ -98,7 +101,8 @@ def invalid_staged_files(listing: DataFrame) -> DataFrame:
 
 def accepted_files(listing: DataFrame) -> DataFrame:
     """Accepted parts with header, records and the folder's column binding."""
-    return classified_files(listing).where(F.col("reason").isNull()).drop("reason")
+    acc = classified_files(listing).where(F.col("reason").isNull()).drop("reason")
+    return acc.withColumn("records", csv_records_from_bytes(F.col("content"))).drop("content")
 
 
 def header_groups(listing: DataFrame) -> DataFrame:

@@ -40,8 +40,7 @@ def test_staged_parts_read_back_as_decoded_rows(spark, sf001, scratch):
     run = f"{scratch}/run"
     cp.stage_request_pages(spark, t.portal_pages, chosen, latest, run, None)
     listing = stage_plan.read_stage_run(spark, run)
-    staged_rows = (stg.classified_files(listing.unionByName(_fake_descriptors(spark, listing, latest)))
-                   .where(F.col("reason").isNull())
+    staged_rows = (stg.accepted_files(listing.unionByName(_fake_descriptors(spark, listing, latest)))
                    .select("dataset_id", F.expr("slice(records, 2, greatest(size(records) - 1, 0))").alias("r"),
                            "header")
                    .select("dataset_id", "header", F.explode("r").alias("rec"))
