@@ -272,11 +272,10 @@ def find_dataset_end(pages: DataFrame) -> DataFrame:
 
 def crawl_consistency(pages: DataFrame) -> DataFrame:
     """Page offsets fetched more than once with different bodies."""
+    # bodies are hashed where they sit; only the hash is shuffled
     ok = distinct_pages(pages.where((F.col("http_status") == 200) & F.col("body").isNotNull())
                         .select("page_id", "domain", "dataset_id", "page_limit", "page_offset",
-                                "fetched_at", "body"))
-    ok = ok.select("page_id", "domain", "dataset_id", "page_limit", "page_offset", "fetched_at",
-                   F.sha2("body", 256).alias("body_hash"))
+                                "fetched_at", F.sha2("body", 256).alias("body_hash")))
     g = ok.groupBy("domain", "dataset_id", "page_limit", "page_offset").agg(
         F.count(F.lit(1)).alias("fetches"),
         F.countDistinct("body_hash").alias("versions"),
@@ -298,16 +297,18 @@ def fetch_errors(pages: DataFrame, descriptors: DataFrame) -> DataFrame:
 
 def portal_load_hourly(pages: DataFrame) -> DataFrame:
     """Fetches, failures and bytes received per portal and hour of fetch."""
-    p = distinct_pages(pages.select("page_id", "domain", "dataset_id", "http_status", "fetched_at", "body"))
+    # byte lengths are taken where bodies sit; bodies are never shuffled
+    p = distinct_pages(pages.select("page_id", "domain", "dataset_id", "http_status", "fetched_at",
+                                    F.octet_length("body").alias("body_bytes")))
     return hourly_load(p)
 
 
 def hourly_load(distinct: DataFrame) -> DataFrame:
-    """Hourly load of page_id-distinct responses (shared with the streaming job)."""
+    """Hourly load of page_id-distinct responses with their ``body_bytes``."""
     return distinct.groupBy("domain", F.date_trunc("hour", "fetched_at").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("fetches"),
         F.count(F.when(F.col("http_status") != 200, True)).alias("failed"),
-        F.coalesce(F.sum(F.octet_length("body")), F.lit(0)).cast("long").alias("body_bytes"),
+        F.coalesce(F.sum("body_bytes"), F.lit(0)).cast("long").alias("body_bytes"),
         F.countDistinct("dataset_id").alias("datasets"))
 
 
