@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry.functions.time import ntz_literal
 from lakeferry.operators import catalog as cat
 from lakeferry.operators import descriptors as desc
 from lakeferry.operators import pages as pg
@@ -308,7 +309,7 @@ def register_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     copy.seed_catalog(t.catalog_entries, catalog_dir)
     built = desc.catalog_entry_build(t.dataset_descriptors, t.portals)
     table = copy.append_catalog_records(spark, catalog_dir, built, DEFAULT_RUN_TIME)
-    at = F.lit(DEFAULT_RUN_TIME).cast("timestamp_ntz")
+    at = ntz_literal(DEFAULT_RUN_TIME)
     return table.where(F.col("registered_at") == at).select(*copy.ENTRY_FIELDS, "registered_at")
 
 

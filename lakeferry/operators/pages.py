@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.csv_text import csv_records
 from lakeferry.functions.ranking import latest_by
+from lakeferry.functions.time import hour_start
 
 PAGE_FIELDS = ["domain", "dataset_id", "page_limit", "content_type", "page_id", "fetched_at", "body"]
 
@@ -305,7 +306,7 @@ def portal_load_hourly(pages: DataFrame) -> DataFrame:
 
 def hourly_load(distinct: DataFrame) -> DataFrame:
     """Hourly load of page_id-distinct responses with their ``body_bytes``."""
-    return distinct.groupBy("domain", F.date_trunc("hour", "fetched_at").alias("hour_start")).agg(
+    return distinct.groupBy("domain", hour_start("fetched_at").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("fetches"),
         F.count(F.when(F.col("http_status") != 200, True)).alias("failed"),
         F.coalesce(F.sum("body_bytes"), F.lit(0)).cast("long").alias("body_bytes"),
