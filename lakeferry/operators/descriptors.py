@@ -423,3 +423,35 @@ FROM (SELECT t.*, CASE data_type_name WHEN 'text' THEN 'STRING' WHEN 'date' THEN
         WHEN 'number' THEN CASE WHEN coalesce(all_int, false) THEN 'BIGINT' ELSE 'DOUBLE' END
         ELSE 'STRING' END AS spark_type FROM t)
 """
+
+TAG_FACETS_SQL = f"""
+SELECT domain, tag, count(DISTINCT dataset_id) AS datasets FROM (
+  SELECT domain, dataset_id, lower(trim(t ->> '$')) AS tag
+  FROM ({LATEST_GOOD_SQL}),
+       unnest(CASE WHEN json_type(raw, '$.tags') = 'ARRAY'
+                   THEN CAST(json_extract(raw, '$.tags') AS JSON[]) ELSE CAST([] AS JSON[]) END) AS u(t)
+  WHERE json_type(t) = 'VARCHAR')
+WHERE tag <> '' GROUP BY 1, 2
+"""
+
+TYPE_MIX_SQL = f"""
+SELECT domain, data_type_name, spark_type, count(*) AS columns, count(DISTINCT dataset_id) AS datasets
+FROM ({COLUMN_TYPES_SQL}) GROUP BY 1, 2, 3
+"""
+
+DESCRIPTOR_VERSIONS_SQL = """
+WITH g AS (
+  SELECT * FROM dataset_descriptors
+  WHERE http_status = 200 AND coalesce(json_valid(raw), false)
+    AND json_type(raw) = 'OBJECT' AND json_type(raw, '$.id') = 'VARCHAR'),
+v AS (
+  SELECT domain, dataset_id, raw, fetch_id AS first_fetch_id, fetched_at AS first_at,
+         count(*) OVER w AS fetches, max(fetched_at) OVER w AS last_at,
+         row_number() OVER (PARTITION BY domain, dataset_id, raw ORDER BY fetched_at, fetch_id) AS rn
+  FROM g WINDOW w AS (PARTITION BY domain, dataset_id, raw))
+SELECT domain, dataset_id,
+       CAST(row_number() OVER (PARTITION BY domain, dataset_id ORDER BY first_at, first_fetch_id) AS INTEGER)
+         AS version,
+       first_fetch_id, first_at, last_at, fetches, raw
+FROM v WHERE rn = 1
+"""
