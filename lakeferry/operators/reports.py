@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.json import json_long
+from lakeferry.functions.ranking import next_non_null_within
 from lakeferry.operators import descriptors as desc
 from lakeferry.operators.pages import accepted_pages, chosen_requests, decode_accepted
 
@@ -50,7 +51,8 @@ def crawl_snapshot_check(pages: DataFrame, descriptors: DataFrame) -> DataFrame:
     request; ``updated_after`` from the first good fetch of the dataset after
     the request's last page. The "first fetch after" is an as-of lookup: request
     and fetch events of a dataset are ordered in time and each request takes the
-    next fetch event, so no request is paired with every fetch.
+    next fetch event (``next_non_null_within``, range-partitioned so a busy
+    dataset is split over tasks); no request is paired with every fetch.
     """
     good = desc.good_fetches(descriptors).select(
         "domain", "dataset_id", "request_id", "fetch_id", "fetched_at",
@@ -71,9 +73,8 @@ def crawl_snapshot_check(pages: DataFrame, descriptors: DataFrame) -> DataFrame:
                                     F.lit(1).alias("kind"), F.col("request_id").alias("tie"),
                                     "request_id", F.lit(None).cast("struct<fetch_id:bigint,rows_updated:bigint>")
                                     .alias("fetch"))))
-    w = (Window.partitionBy("domain", "dataset_id").orderBy("t", "kind", "tie")
-         .rowsBetween(1, Window.unboundedFollowing))
-    nxt = events.withColumn("next_fetch", F.first("fetch", ignorenulls=True).over(w)).where("kind = 1")
+    nxt = next_non_null_within(events, ["domain", "dataset_id"], ["t", "kind", "tie"], "fetch",
+                               "next_fetch").where("kind = 1")
     out = r.join(nxt.select("request_id", F.col("next_fetch.rows_updated").alias("updated_after"),
                             F.col("next_fetch").isNotNull().alias("has_after")), on="request_id")
     consistent = F.when(F.col("updated_after").isNull(), F.lit(None).cast("boolean")).otherwise(
