@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.llm import language, packing, quality_model, quality_rules, simhash, token_files, url_filter
+from lakeferry.llm import language, packing, quality_model, quality_rules, simhash, substring_dedup, token_files, url_filter
+from lakeferry.llm.columns import split_words
 from lakeferry.llm.url_labels import labelled_urls
 
 END_OF_TEXT = 50256  # the id of <|endoftext|> in the byte-level vocabulary
@@ -82,3 +83,10 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash fingerprint of every document and the group of near copies it belongs to."""
     return simhash.near_duplicates(table(spark, folder, "documents"), words_in_shingle=3, radius=3)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once passages of earlier documents are gone."""
+    cleaned = substring_dedup.remove_repeats(table(spark, folder, "documents"), window=50)
+    words = F.array_join(split_words(F.col("clean_text")), " ")
+    return cleaned.select("doc.doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
