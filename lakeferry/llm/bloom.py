@@ -40,9 +40,9 @@ class Filter:
     def __init__(self, bits: np.ndarray):
         self.bits = bits
 
-    def holds(self, items: np.ndarray, homes: np.ndarray | None = None) -> np.ndarray:
-        """Whether each item may have been added; never False for one that was."""
-        row = segment_of(items if homes is None else homes, len(self.bits))
+    def holds(self, items: np.ndarray, segments: np.ndarray | None = None) -> np.ndarray:
+        """Whether each item may have been added, to these segments if given; never False for one that was."""
+        row = segment_of(items, len(self.bits)) if segments is None else segments
         found = np.ones(len(items), bool)
         for place in probes(items):
             found &= (self.bits[row, place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)

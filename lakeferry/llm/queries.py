@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.llm import language, packing, quality_model, quality_rules, simhash, substring_dedup, token_files, url_filter
+from lakeferry.llm import language, ngram_model, packing, quality_model, quality_rules, simhash, substring_dedup, token_files, url_filter
 from lakeferry.llm.columns import split_words
 from lakeferry.llm.url_labels import labelled_urls
 
@@ -90,3 +90,12 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = substring_dedup.remove_repeats(table(spark, folder, "documents"), window=50)
     words = F.array_join(split_words(F.col("clean_text")), " ")
     return cleaned.select("doc.doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document, from a model of six sevenths of them."""
+    docs = table(spark, folder, "documents")
+    model = ngram_model.train(docs.where(fold(F.col("doc_id"), 7) != 2))
+    return ngram_model.score(docs, model).select(
+        "doc_id", (fold(F.col("doc_id"), 7) == 2).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
