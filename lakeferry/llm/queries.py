@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.llm import language, ngram_model, packing, quality_model, quality_rules, simhash, substring_dedup, token_files, url_filter
+from lakeferry.llm import decontamination, language, ngram_model, packing, quality_model, quality_rules, simhash, substring_dedup, token_files, url_filter
 from lakeferry.llm.columns import split_words
 from lakeferry.llm.url_labels import labelled_urls
 
@@ -76,7 +76,12 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document goes in training sequences of 1024 tokens."""
-    pieces = packing.cut(table(spark, folder, "documents"), tokenizer_file(), end_id=2)
+    return sequences_of(table(spark, folder, "documents"))
+
+
+def sequences_of(docs: DataFrame) -> DataFrame:
+    """Pack documents; token ids are checked by their checksum, not carried along."""
+    pieces = packing.cut(docs, tokenizer_file(), end_id=2)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
@@ -99,3 +104,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return ngram_model.score(docs, model).select(
         "doc_id", (fold(F.col("doc_id"), 7) == 2).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that each document holds, word for word or with other values."""
+    return decontamination.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
