@@ -12,10 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.llm.columns import let
 from lakeferry.llm.storage import stored
 
-WINDOW = 8  # template words, a power of two
+WINDOW = 8  # template words
 BITS = 1 << 20  # of the table that tells most windows apart from the benchmark's before they are joined
 BROADCAST_WINDOWS = 1_000_000  # of the benchmark, 24 bytes each; more are joined by a shuffle
 
@@ -50,31 +49,25 @@ def template_windows(rows: DataFrame, among: Column | None = None) -> DataFrame:
     ``values`` are the marked words of the window. With ``among``, a table of bits from ``bits_of``, only windows
     whose bit is set are given. A text with none gives one row without a window.
     """
-    def hashes(words: Column) -> Column:
-        mark = F.when(words_have_marks, F.transform(words, lambda w: F.xxhash64(
-            F.when(w.rlike(MARKED), F.substring(w, 1, 1)).otherwise(w))))
-        found = mark.otherwise(F.transform(words, lambda w: F.xxhash64(w)))
-        for step in (1, 2, 4):
-            found = let(found, lambda x, step=step: F.zip_with(
-                F.slice(x, 1, F.greatest(F.size(x) - step, F.lit(0))), F.slice(x, step + 1, F.size(x)),
-                lambda a, b: F.xxhash64(a, b)))
-        return found
-
-    def chosen(words: Column, windows: Column) -> Column:
-        places = F.when(F.size(windows) > 0, F.sequence(F.lit(0), F.size(windows) - 1))
-        if among is not None:
-            places = F.filter(places, lambda i: has_bit(F.col("bits"), windows[i]))
-        return F.transform(places, lambda i: F.struct(
-            i.alias("at"), windows[i].alias("window"),
-            F.filter(F.slice(words, i + 1, WINDOW), lambda w: w.rlike(MARKED)).alias("values")))
-
-    words_have_marks = F.col("marked").rlike(f"[{NUMBER}-{NAME}]")
-    found = let(F.array_remove(F.split("marked", GAPS), ""), lambda words: let(
-        hashes(words), lambda windows: chosen(words, windows)))
     others = [name for name in rows.columns if name != "text"]
-    marked = rows.select(*others, marked_text(F.col("text")).alias("marked"), *([] if among is None else [among.alias("bits")]))
+    found = rows.select(*others, marked_text(F.col("text")).alias("marked"), *([] if among is None else [among.alias("bits")]))
+    found = found.withColumn("words", F.array_remove(F.split("marked", GAPS), ""))
+    template = F.when(F.col("marked").rlike(f"[{NUMBER}-{NAME}]"), F.transform("words", lambda w: F.xxhash64(
+        F.when(w.rlike(MARKED), F.substring(w, 1, 1)).otherwise(w)))).otherwise(
+            F.transform("words", lambda w: F.xxhash64(w)))
+    found = found.withColumn("hashes", template)
+    found = found.withColumn("windows", F.when(F.size("words") >= WINDOW, F.transform(
+        F.sequence(F.lit(0), F.size("words") - WINDOW),
+        lambda i: F.xxhash64(*[F.col("hashes")[i + k] for k in range(WINDOW)]))))
+    windows = F.col("windows")
+    places = F.when(F.size(windows) > 0, F.sequence(F.lit(0), F.size(windows) - 1))
+    if among is not None:
+        places = F.filter(places, lambda i: has_bit(F.col("bits"), windows[i]))
+    chosen = F.transform(places, lambda i: F.struct(
+        i.alias("at"), windows[i].alias("window"),
+        F.filter(F.slice("words", i + 1, WINDOW), lambda w: w.rlike(MARKED)).alias("values")))
     # The outer form keeps Spark from working out all windows once more to see whether there are any.
-    return marked.select(*others, F.explode_outer(found).alias("found")).select(*others, "found.*")
+    return found.select(*others, F.explode_outer(chosen).alias("found")).select(*others, "found.*")
 
 
 def has_bit(bits: Column, window: Column) -> Column:
