@@ -35,7 +35,7 @@ class Forest:
         order = np.argsort(keys)
         self.keys, self.children = keys[order], children[order]
 
-    def search(self, shards: np.ndarray, prints: np.ndarray, radius: int, at_once: int = 1 << 14):
+    def search(self, shards: np.ndarray, prints: np.ndarray, radius: int, at_once: int = 1024):
         """Yield (queries, fingerprints) within the radius, as places in the two lists."""
         roots = np.array([self.roots.get(shard, -1) for shard in shards.tolist()], np.int64)
         for start in range(0, len(prints), at_once):
