@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 
 import pandas as pd
 from pyspark.sql import Column
@@ -28,14 +29,19 @@ from pyspark.sql.types import ArrayType, StringType
 _BOM = "\ufeff"
 
 
+def csv_reader(text: str):
+    """Python's CSV parser over a whole document, with no limit on the length of a value."""
+    csv.field_size_limit(sys.maxsize)
+    return csv.reader(io.StringIO(text, newline=""), strict=False)
+
+
 def split_csv_document(text: str | None) -> list[list[str]] | None:
     """Split one CSV document into records; None for None. Header is record 0."""
     if text is None:
         return None
     if text.startswith(_BOM):
         text = text[1:]
-    reader = csv.reader(io.StringIO(text, newline=""), strict=False)
-    return [row for row in reader if row]
+    return [row for row in csv_reader(text) if row]
 
 
 def decode_utf8(data: bytes | None) -> str | None:
@@ -54,7 +60,7 @@ def first_record(text: str | None) -> list[str] | None:
         return None
     if text.startswith(_BOM):
         text = text[1:]
-    for row in csv.reader(io.StringIO(text, newline=""), strict=False):
+    for row in csv_reader(text):
         if row:
             return row
     return None
@@ -92,8 +98,10 @@ def csv_header_from_bytes(content: Column) -> Column:
 
 def render_csv_line(values: Column) -> Column:
     """One CSV record from an array of strings: every value quoted, quotes
-    doubled, NULL written as an empty unquoted field. Runs on the JVM."""
-    return F.array_join(
+    doubled, NULL written as an empty unquoted field. A record whose only value is
+    NULL is written as "", because an empty line is no record. Runs on the JVM."""
+    line = F.array_join(
         F.transform(values, lambda v: F.when(v.isNull(), F.lit(""))
                     .otherwise(F.concat(F.lit('"'), F.replace(v, F.lit('"'), F.lit('""')), F.lit('"')))),
         ",")
+    return F.when((F.size(values) == 1) & F.get(values, F.lit(0)).isNull(), F.lit('""')).otherwise(line)

@@ -1,6 +1,6 @@
 """Catalog category suggestion: a naive Bayes model over descriptor text.
 
-Words of a dataset's name and of the first sentence of its description
+Words of a dataset's name and of its whole description
 (lower-cased, so case never changes a prediction; each word once) vote for the categories they appeared with in labelled
 descriptors. Everything is a Spark aggregation or a join on words:
 
@@ -32,13 +32,13 @@ TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
 
 def labelled_documents(descriptors: DataFrame, folds: int = 1024) -> DataFrame:
     d = desc.with_document(desc.latest_good_descriptors(descriptors))
-    first_sentence = F.regexp_extract(F.expr(json_string(desc.DOC, "$.description")), r"^([^.]*)", 1)
-    text = F.lower(F.concat_ws(" ", F.expr(json_string(desc.DOC, "$.name")), first_sentence))
+    description = F.expr(json_string(desc.DOC, "$.description"))
+    text = F.lower(F.concat_ws(" ", F.expr(json_string(desc.DOC, "$.name")), description))
     return d.select(
         "domain", "dataset_id",
         F.expr(json_string(desc.DOC, "$.category")).alias("label"),
         F.pmod(F.xxhash64("dataset_id"), F.lit(folds)).cast("int").alias("fold"),
-        F.array_distinct(F.filter(F.split(text, TOKEN_SPLIT), lambda w: F.length(w) > 1)).alias("words"))
+        F.array_distinct(F.filter(F.split(text, TOKEN_SPLIT), lambda w: w != "")).alias("words"))
 
 
 def category_suggestion(descriptors: DataFrame, folds: int = 1024) -> DataFrame:

@@ -33,7 +33,11 @@ DEFAULT_BUCKET = "lake-raw"
 
 
 def with_document(df: DataFrame, raw: str = "raw") -> DataFrame:
-    """Add the parsed document as VARIANT column ``doc`` (NULL for non-JSON)."""
+    """Add the parsed document as VARIANT column ``doc`` (NULL for non-JSON).
+
+    Of a key that a document repeats, the last value counts.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return df.withColumn(DOC, F.try_parse_json(F.col(raw)))
 
 

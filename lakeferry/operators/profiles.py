@@ -39,14 +39,14 @@ def column_cardinality_approx(pages: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("value", rsd).cast("long").alias("distinct_estimate"))
 
 
-def approx_top_values(pages: DataFrame, report_share: float = 0.01, max_tracked: int = 16384,
-                      k: int = 200) -> DataFrame:
+def approx_top_values(pages: DataFrame, report_share: float = 0.01, max_tracked: int = 16384) -> DataFrame:
     """Frequent values of every field with estimated counts.
 
     Values holding at least twice ``report_share`` of a field's values are
     always reported; values under half of it never are.
     """
     v = field_values(pages).where(F.col("value").isNotNull())
+    k = int(2 / report_share) + 1  # no more values than this can hold half the share each
     g = v.groupBy("dataset_id", "field_name").agg(
         F.count(F.lit(1)).alias("n"),
         F.expr(f"approx_top_k(value, {k}, {max_tracked})").alias("top"))

@@ -17,7 +17,7 @@ from lakeferry.operators.pages import accepted_pages, chosen_requests, request_p
 DEFAULT_PAGE_SIZE = 2000
 DEFAULT_PAGE_FORMAT = "json"
 PAGE_FORMATS = ("json", "csv")
-DATASET_ID_PATTERN = r"^[a-z0-9]{4}-[a-z0-9]{4}$"
+DATASET_ID_PATTERN = r"^[a-z0-9]{4}-[a-z0-9]{4}\z"
 
 
 def normalize_domain(domain: F.Column) -> F.Column:

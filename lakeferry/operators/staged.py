@@ -230,7 +230,7 @@ def stage_layout_check(listing: DataFrame) -> DataFrame:
                        paths.file_name_of(F.col("path")).alias("name"))
     f = f.where(F.col("dataset_id") != "")
     num = F.regexp_extract("name", PART_NAME, 1)
-    f = f.withColumn("part", F.when(F.col("name").rlike(PART_NAME), num.cast("int")))
+    f = f.withColumn("part", F.when(F.col("name").rlike(PART_NAME), num.try_cast("int")))
     g = f.groupBy("dataset_id").agg(
         F.max(F.col("name") == "metadata.json").alias("has_descriptor"),
         F.count("part").cast("int").alias("parts"),

@@ -10,6 +10,7 @@ comment.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -48,7 +49,12 @@ def publish_table(df: DataFrame, table_dir: str, table_name: str | None = None,
     The row count is observed during the write, not by a second pass. When
     ``table_name`` is given the table is (re)registered in the session catalog
     at that location with ``comment``.
+
+    The rows go to a new folder beside the table, which takes the table's place
+    only once they are all written: a failed write leaves the old table as it is.
+    The replaced copy stays beside it as ``{table_dir}.old-{run}``.
     """
+    run = uuid.uuid4().hex[:12]
     obs = Observation("published")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if partition_by:
@@ -57,13 +63,28 @@ def publish_table(df: DataFrame, table_dir: str, table_name: str | None = None,
               .option("parquet.block.row.count.limit", str(max_rows_per_group)))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(table_dir)
+    writer.save(f"{table_dir}.run-{run}")
+    put_in_place(df.sparkSession, f"{table_dir}.run-{run}", table_dir, f"{table_dir}.old-{run}")
     rows = int(obs.get.get("rows", 0))
     if table_name:
         register_table(df.sparkSession, table_name, table_dir, comment, fmt)
     return rows
 
 
+def put_in_place(spark: SparkSession, new: str, target: str, aside: str) -> None:
+    """Rename ``new`` to ``target``; what is there now is renamed to ``aside`` first."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(target).getFileSystem(spark._jsc.hadoopConfiguration())
+    replaced = files.exists(path(target))
+    if replaced and not files.rename(path(target), path(aside)):
+        raise OSError(f"cannot move {target} aside")
+    if not files.rename(path(new), path(target)):
+        if replaced:
+            files.rename(path(aside), path(target))
+        raise OSError(f"cannot move {new} to {target}")
+    spark.catalog.refreshByPath(target)
+
+
 def register_table(spark: SparkSession, table_name: str, table_dir: str, comment: str | None,
                    fmt: str = "parquet") -> None:
     """Point a catalog table at a published location, with a comment."""

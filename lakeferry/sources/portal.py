@@ -28,13 +28,13 @@ Usage::
 
 from __future__ import annotations
 
-import csv
-import io
 import json
 import re
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from lakeferry.functions.csv_text import csv_reader
+
 SCHEMA = "page_offset bigint, row_index int, fields map<string,string>"
 _OFFSET = re.compile(r"page_offset=([0-9]+)")
 
@@ -72,7 +72,7 @@ def decode_json_page(body: str) -> list[dict]:
 def decode_csv_page(body: str) -> list[dict]:
     if body.startswith("\ufeff"):
         body = body[1:]
-    rows = [r for r in csv.reader(io.StringIO(body, newline="")) if r]
+    rows = [r for r in csv_reader(body) if r]
     if not rows:
         return []
     header, out = rows[0], []

@@ -8,6 +8,9 @@ import io
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
+from lakeferry.functions import csv_text
 from lakeferry.functions.csv_text import decode_utf8, render_csv_line, split_csv_document
 
 
@@ -43,3 +46,14 @@ def test_jvm_rendering_matches_python(spark):
     df = spark.createDataFrame([(v,) for v in values], "v array<string>")
     got = [r["line"] for r in df.select(render_csv_line("v").alias("line")).collect()]
     assert got == [_render_py(v) for v in values]
+
+
+def test_values_of_any_length_are_read():
+    value = "x" * 1_000_000
+    assert csv_text.split_csv_document(f'a\n"{value}"\n') == [["a"], [value]]
+
+
+def test_a_record_with_only_a_null_stays_a_record(spark):
+    line = csv_text.render_csv_line(F.array(F.lit(None).cast("string")))
+    written = spark.range(1).select(line.alias("line")).first()["line"]
+    assert csv_text.split_csv_document(f"a\n{written}\n") == [["a"], [""]]
