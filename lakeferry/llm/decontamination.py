@@ -94,19 +94,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
     and null texts match nothing, and windows with more values than words are left out, for they would fit
     any table. Repeated rows are reported once; rows without an id are reported under null.
     """
-    items = template_windows(benchmark.select("item_id", "text").distinct()).withColumns({
+    # A copy in capitals shows no names, so each item is looked for without names too.
+    forms = F.posexplode(F.array("text", F.lower("text"))).alias("form", "text")
+    items = template_windows(benchmark.select("item_id", "text").distinct().select("item_id", forms)).withColumns({
         "item_at": F.col("at"), "item_values": F.col("values")}).drop("at", "values")
     items = items.where(F.col("window").isNotNull() & (F.size("item_values") * 2 <= WINDOW))
-    sizes = items.groupBy("item_id").agg(F.count("*").alias("windows"))
-    items = stored(items.join(sizes, "item_id"), "benchmark-windows")
+    sizes = items.groupBy("item_id", "form").agg(F.count("*").alias("windows"))
+    items = stored(items.join(sizes, ["item_id", "form"]), "benchmark-windows")
     rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
     windows = template_windows(rows, bits_of(items))
     if items.count() <= BROADCAST_WINDOWS:
         items = F.broadcast(items)
     pairs = F.arrays_zip(F.col("item_values").alias("a"), F.col("values").alias("b"))
     matched = windows.join(items, "window").select(
-        "doc_id", "row", "item_id", "windows", (F.col("at") - F.col("item_at")).alias("step"), pairs.alias("pairs"))
-    copies = matched.groupBy("doc_id", "row", "item_id", "windows", "step").agg(
+        "doc_id", "row", "item_id", "form", "windows", (F.col("at") - F.col("item_at")).alias("step"), pairs.alias("pairs"))
+    copies = matched.groupBy("doc_id", "row", "item_id", "form", "windows", "step").agg(
         F.count("*").alias("found"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
 
     def kinds(side: str) -> Column:

@@ -196,7 +196,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 def frequent(words: DataFrame) -> pd.DataFrame:
     """The most frequent words with their exact counts, sorted by hash and at most ``FREQUENT`` many."""
     sizes = words.groupBy(F.floor(F.log2("count")).alias("power")).count().collect()
-    held, power = 0, 63
+    held, power = 0, 62
     for row in sorted(sizes, key=lambda r: -r["power"]):
         held += row["count"]
         if held > FREQUENT:

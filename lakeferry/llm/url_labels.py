@@ -1,7 +1,8 @@
 """A starter set of labelled URLs for the URL filter; extend it with a crawl's own verdicts.
 
 The hosts are invented, on reserved names. Blocked ones show how gambling, adult, pharmacy, spam,
-advertising and piracy sites spell theirs; allowed ones are ordinary sites. Both lists have the same kinds of paths and endings. Both lists have the same kinds of paths and endings. Both lists have the same kinds of paths and endings.
+advertising and piracy sites spell theirs; allowed ones are ordinary sites. Every host comes with the same
+subdomains, endings and paths, so that only its name tells.
 """
 
 from __future__ import annotations
@@ -10,129 +11,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BLOCKED = """
-http://www.ad-banners.example.com/en/4033.html
-https://m.ads-click.example.org/en/4033.html
-http://blog.ads-network.example.net/en/7817?utm_source=feed
-https://ads-server.example.com/en/7817?utm_source=feed
-http://www.adult-chat.example.org/de/1910
-https://m.adult-dating.example.net/de/1910
-http://blog.adult-video.example.com/en/3413#top
-https://best-casino.example.org/en/3413#top
-http://www.bets-now.example.net/fr/6380/
-https://m.bets-online.example.com/fr/6380/
-http://blog.big-jackpot.example.org/en/217?page=2&ref=x
-https://buy-pills.example.net/en/217?page=2&ref=x
-http://www.casino-bonus.example.com/en/9721/
-https://m.casino-club.example.org/en/9721/
-http://blog.casino-royal.example.net/es/88
-https://casino-spins.example.com/es/88
-http://www.casino-wins.example.org/en/4033.html
-https://m.cheap-loans.example.net/en/4033.html
-http://blog.cheap-meds.example.com/en/7817?utm_source=feed
-https://cheap-watches.example.org/en/7817?utm_source=feed
-http://www.click-farm.example.net/de/1910
-https://m.content-farm.example.com/de/1910
-http://blog.crack-download.example.org/en/3413#top
-https://daily-bets.example.net/en/3413#top
-http://www.diet-pills.example.com/fr/6380/
-https://m.discount-pharmacy.example.org/fr/6380/
-http://blog.free-bonus.example.net/en/217?page=2&ref=x
-https://free-money.example.com/en/217?page=2&ref=x
-http://www.free-porn.example.org/en/9721/
-https://m.free-prizes.example.net/en/9721/
-http://blog.free-slots.example.com/es/88
-https://free-spins.example.org/es/88
-http://www.link-farm.example.net/en/4033.html
-https://m.link-track.example.com/en/4033.html
-http://blog.live-betting.example.org/en/7817?utm_source=feed
-https://live-casino.example.net/en/7817?utm_source=feed
-http://www.lucky-bets.example.com/de/1910
-https://m.online-casino.example.org/de/1910
-http://blog.online-pills.example.net/en/3413#top
-https://online-poker.example.com/en/3413#top
-http://www.pixel-track.example.org/fr/6380/
-https://m.quick-bets.example.net/fr/6380/
-http://blog.sex-cams.example.com/en/217?page=2&ref=x
-https://spam-blog.example.org/en/217?page=2&ref=x
-http://www.spam-links.example.net/en/9721/
-https://m.spam-mail.example.com/en/9721/
-http://blog.sports-bets.example.org/es/88
-https://torrent-warez.example.net/es/88
-http://www.track-click.example.com/en/4033.html
-https://m.win-at-casino.example.org/en/4033.html
-http://blog.win-big.example.net/en/7817?utm_source=feed
-https://win-cash.example.com/en/7817?utm_source=feed
-http://www.win-prizes.example.org/de/1910
-https://m.xxx-x.example.net/de/1910
+ad-banners ads-click ads-media ads-network ads-pixel ads-server ads-tracker adult-chat adult-dating
+adult-video best-casino bets-now bets-online big-jackpot buy-pills casino-bonus casino-club
+casino-royal casino-spins casino-wins cheap-loans cheap-meds cheap-watches click-farm content-farm
+crack-download daily-bets diet-pills discount-pharmacy free-bonus free-games free-money free-porn
+free-prizes free-slots free-spins link-farm link-track live-betting live-casino lucky-bets
+online-casino online-pills online-poker pixel-track quick-bets sex-cams spam-blog spam-links
+spam-mail sports-bets torrent-warez track-click track-visitors win-at-casino win-big win-cash
+win-prizes xxx-x
 """.split()
 
 ALLOWED = """
-http://www.anthology.example.com/en/4033.html
-https://m.archive.museum.example.org/en/4033.html
-http://blog.astronomy-club.example.net/en/7817?utm_source=feed
-https://bakery.example.com/en/7817?utm_source=feed
-http://www.botany.example.org/de/1910
-https://m.bridge-design.example.net/de/1910
-http://blog.chess-notes.example.com/en/3413#top
-https://city-council.example.org/en/3413#top
-http://www.cycling.example.net/fr/6380/
-https://m.earth-science.example.com/fr/6380/
-http://blog.encyclopedia.example.org/en/217?page=2&ref=x
-https://entertaining.example.net/en/217?page=2&ref=x
-http://www.farmers-market.example.com/en/9721/
-https://m.forest.example.org/en/9721/
-http://blog.gardener.example.net/es/88
-https://geology.example.com/es/88
-http://www.health-institute.example.org/en/4033.html
-https://m.heathland.example.net/en/4033.html
-http://blog.history.example.com/en/7817?utm_source=feed
-https://journal.example.org/en/7817?utm_source=feed
-http://www.kitchen.example.net/de/1910
-https://m.library.example.com/de/1910
-http://blog.lighthouse.example.org/en/3413#top
-https://mathematics.example.net/en/3413#top
-http://www.mountain.example.com/fr/6380/
-https://m.news.example.org/fr/6380/
-http://blog.northeast.example.net/en/217?page=2&ref=x
-https://northern.example.com/en/217?page=2&ref=x
-http://www.orchestra.example.org/en/9721/
-https://m.other-things.example.net/en/9721/
-http://blog.other-thoughts.example.com/es/88
-https://physics.university.example.org/es/88
-http://www.railway.example.net/en/4033.html
-https://m.rethink.example.com/en/4033.html
-http://blog.school.example.org/en/7817?utm_source=feed
-https://sheltering.example.net/en/7817?utm_source=feed
-http://www.software.example.com/de/1910
-https://m.strengthen.example.org/de/1910
-http://blog.tenth-edition.example.net/en/3413#top
-https://the-theatre.example.com/en/3413#top
-http://www.the-thinker.example.org/fr/6380/
-https://m.theatre.example.net/fr/6380/
-http://blog.then-and-now.example.com/en/217?page=2&ref=x
-https://theorem.example.org/en/217?page=2&ref=x
-http://www.theory.example.net/en/9721/
-https://m.there-and-then.example.com/en/9721/
-http://blog.thermal.example.org/es/88
-https://thetis.example.net/es/88
-http://www.thirteen.example.com/en/4033.html
-https://m.this-and-that.example.org/en/4033.html
-http://blog.thistle.example.net/en/7817?utm_source=feed
-https://thornton.example.com/en/7817?utm_source=feed
-http://www.threads.example.org/de/1910
-https://m.threshold.example.net/de/1910
-http://blog.tonight.example.com/en/3413#top
-https://translation.example.org/en/3413#top
-http://www.weaving.example.net/fr/6380/
-https://m.wetlands.example.com/fr/6380/
-http://blog.winter-sports.example.org/en/217?page=2&ref=x
-https://youth-centre.example.net/en/217?page=2&ref=x
+allotment anthology archive.museum astronomy-club bakery bird-watching bookshop botany bridge-design
+carpentry chess-notes city-council county-fair cycling earth-science encyclopedia entertaining
+farmers-market forest gardener geology harbour health-institute heathland hiking history hospital
+jazz-trio journal kitchen library lighthouse linguistics local-history mathematics mountain news
+northeast northern orchestra other-things other-thoughts painting philosophy photography
+physics.university pottery railway rethink rowing-club sailing school science-fair sheltering
+software strengthen tenth-edition the-theatre the-thinker theatre then-and-now theorem theory
+there-and-then thermal thetis thirteen this-and-that thistle thornton threads threshold tonight
+translation village-hall volunteers weaving wetlands winter-sports youth-centre
 """.split()
 
+SUBDOMAINS = ["", "www.", "m.", "blog."]
+ENDINGS = ["com", "org", "net"]
+PATHS = ["/en/4033.html", "/de/1910", "/fr/6380/", "/es/88?page=2"]
 
-def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The starter set as ``url`` and ``blocked``."""
-    def rows(urls: list[str], blocked: bool) -> list:
-        return [F.struct(F.lit(url).alias("url"), F.lit(blocked).alias("blocked")) for url in urls]
 
-    return spark.range(1).select(F.inline(F.array(*rows(BLOCKED, True), *rows(ALLOWED, False))))
+def labelled_urls(spark: SparkSession) -> DataFrame:
+    """The starter set as ``url`` and ``blocked``: every host in all its forms."""
+    def each(values: list[str], name: str):
+        return F.explode(F.array(*map(F.lit, values))).alias(name)
+
+    hosts = spark.range(1).select(each(BLOCKED, "host"), F.lit(True).alias("blocked")).unionAll(
+        spark.range(1).select(each(ALLOWED, "host"), F.lit(False).alias("blocked")))
+    forms = hosts.select("*", each(SUBDOMAINS, "sub")).select("*", each(ENDINGS, "ending")).select("*", each(PATHS, "path"))
+    return forms.select(F.concat(F.lit("https://"), "sub", "host", F.lit(".example."), "ending", "path").alias("url"), "blocked")
