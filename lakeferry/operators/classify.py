@@ -1,4 +1,4 @@
-"""Catalog category suggestion: a naive Bayes model over descriptor text.
+"""Catalog category suggestion: words of a descriptor vote for categories.
 
 Words of a dataset's name and of its whole description
 (lower-cased, so case never changes a prediction; each word once) vote for the categories they appeared with in labelled
@@ -10,7 +10,9 @@ descriptors. Everything is a Spark aggregation or a join on words:
   minus its own fold), so its prediction never saw its own label -- the
   reported predictions are held-out predictions; an unlabelled one is scored
   with all counts;
-- scores use add-one smoothing; a category is a candidate for a descriptor
+- a word's vote for a category is the share of that category's datasets that use it,
+  weighted by how far the word belongs to one category, so filler words hardly count;
+- a category is a candidate for a descriptor
   when it shares a word with it, and a descriptor with no candidate gets the
   most frequent category.
 
@@ -49,31 +51,26 @@ def category_suggestion(descriptors: DataFrame, folds: int = 1024) -> DataFrame:
     # word counts: per fold, and in total
     wf = words.groupBy("label", "word", "fold").agg(F.count(F.lit(1)).alias("c_f"))
     wt = wf.groupBy("label", "word").agg(F.sum("c_f").alias("c_t"))
-    # words per label: per fold and total; documents per label: per fold and total
-    lf = words.groupBy("label", "fold").agg(F.count(F.lit(1)).alias("n_f"))
-    lt = lf.groupBy("label").agg(F.sum("n_f").alias("n_t"))
+    # documents per label: per fold and total
     df_ = train.groupBy("label", "fold").agg(F.count(F.lit(1)).alias("d_f"))
     dt_ = df_.groupBy("label").agg(F.sum("d_f").alias("d_t"))
-    vocab = words.select("word").distinct().count()
+    # 1 for a word of one category only, near 0 for filler words that all of them use
+    purity = wt.groupBy("word").agg((F.sum(F.pow("c_t", F.lit(2))) / F.pow(F.sum("c_t"), F.lit(2))).alias("purity"))
     top_label = dt_.orderBy(F.col("d_t").desc(), F.col("label")).first()
 
     # each document's words, and its held-out fold (-1: use every fold)
     q = docs.select("domain", "dataset_id", "label", "words",
                     F.when(F.col("label").isNotNull(), F.col("fold")).otherwise(F.lit(-1)).alias("held"))
     qw = q.select("domain", "dataset_id", "held", F.explode("words").alias("word"))
-    hits = (qw.join(wt, "word")
+    hits = (qw.join(wt.join(purity, "word"), "word")
             .join(wf.withColumnRenamed("fold", "held"), ["label", "word", "held"], "left")
             .withColumn("c", F.col("c_t") - F.coalesce("c_f", F.lit(0)))
             .where(F.col("c") > 0))
     votes = hits.groupBy("domain", "dataset_id", "held", "label").agg(
-        F.sum(F.log1p("c")).alias("word_score"))
-    n_words = q.select("domain", "dataset_id", F.size("words").alias("n_words"))
-    scored = (votes.join(n_words, ["domain", "dataset_id"])
-              .join(lt, "label").join(lf.withColumnRenamed("fold", "held"), ["label", "held"], "left")
-              .join(dt_, "label").join(df_.withColumnRenamed("fold", "held"), ["label", "held"], "left"))
-    n_l = F.col("n_t") - F.coalesce("n_f", F.lit(0))
-    d_l = F.col("d_t") - F.coalesce("d_f", F.lit(0))
-    score = (F.log(d_l + 1) + F.col("word_score") - F.col("n_words") * F.log(n_l + F.lit(vocab)))
+        F.sum(F.pow("purity", F.lit(8)) * F.col("c")).alias("word_score"))
+    scored = (votes.join(dt_, "label")
+              .join(df_.withColumnRenamed("fold", "held"), ["label", "held"], "left"))
+    score = F.col("word_score") / (F.col("d_t") - F.coalesce("d_f", F.lit(0)) + 1)
     scored = scored.withColumn("score", score)
     best = latest_by(scored, ["domain", "dataset_id"], ["score", "label"], [])
     out = q.join(best.select("domain", "dataset_id", F.col("label").alias("predicted")),
