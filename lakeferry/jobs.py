@@ -2,7 +2,7 @@
 
 Each job takes a session and the folder holding the crawl log tables
 (``portals``, ``ingest_requests``, ``dataset_descriptors``, ``portal_pages``,
-``staged_files``, ``catalog_entries``, one Parquet table each) and returns a
+``staged_files``, ``catalog_entries``, ``lake_files``, one Parquet table each) and returns a
 DataFrame. Jobs that write (staging, publishing, registering) take their output
 locations from the session's shared work folder (``spark.checkpoint.dir``).
 """
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lakeferry.functions.time import ntz_literal
 from lakeferry.operators import catalog as cat
 from lakeferry.operators import descriptors as desc
+from lakeferry.operators import lake
 from lakeferry.operators import pages as pg
 from lakeferry.operators import reports as rep
 from lakeferry.operators import requests as req
@@ -324,6 +325,28 @@ def catalog_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out_dir)
 
 
+# ------------------------------------------------------------ lake upkeep
+
+def table_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return lake.table_manifest(t.lake_files, t.catalog_entries)
+
+
+def stage_gc_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return lake.stage_gc_candidates(t.lake_files, t.catalog_entries)
+
+
+def compaction_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return lake.compaction_plan(t.lake_files, t.catalog_entries)
+
+
+def copy_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return lake.copy_reconciliation(t.lake_files, t.catalog_entries, t.portal_pages)
+
+
 # ------------------------------------------------------- profiles & models
 
 def portal_inventory(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 class CrawlTables:
     """The crawl log of one lake: portals, requests, descriptor fetches,
-    page responses, the stage area listing and the catalog records.
+    page responses, the stage area listing, the catalog records and the inventory
+    of the lake's objects.
 
     Each attribute reads its table lazily, so a job only scans what it uses and
     Spark prunes columns and pushes filters into each scan.
@@ -48,3 +49,7 @@ class CrawlTables:
     @property
     def catalog_entries(self) -> DataFrame:
         return self._read("catalog_entries")
+
+    @property
+    def lake_files(self) -> DataFrame:
+        return self._read("lake_files")

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["portals", "ingest_requests", "dataset_descriptors", "portal_pages", "staged_files",
-          "catalog_entries", "orders", "lineitem", "customer", "part", "events", "documents"]
+          "catalog_entries", "lake_files", "orders", "lineitem", "customer", "part", "events", "documents"]
 
 
 def duck(base_dir: str):
