@@ -13,12 +13,13 @@ def components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of comparable ids; nodes without links do not appear. Every round hangs
     each node's neighbours on the smallest of them, first the larger ones and then the rest, which
-    halves long chains, until nothing changes. Minima are combined before each shuffle.
+    halves long chains, until every node hangs on its component's smallest alone. Minima are combined
+    before each shuffle.
     """
     a, b = links.columns
     edges = stored(links.where(F.col(a) != F.col(b)).select(
         F.greatest(a, b).alias("node"), F.least(a, b).alias("to")).distinct(), "links")
-    while True:
+    while not only_stars(edges):
         both = edges.unionByName(edges.select(F.col("to").alias("node"), F.col("node").alias("to")))
         least = both.groupBy("node").agg(F.min(F.least("node", "to")).alias("least"))
         larger = both.where("to > node").join(least, "node").select(F.col("to").alias("node"), F.col("least").alias("to"))
@@ -26,13 +27,14 @@ def components(links: DataFrame) -> DataFrame:
         hung = larger.unionByName(least.select("node", F.col("least").alias("to"))).where("to < node").distinct()
         smallest = hung.groupBy("node").agg(F.min("to").alias("least"))
         rest = hung.join(smallest, "node").where("to > least").select(F.col("to").alias("node"), F.col("least").alias("to"))
-        after = stored(rest.unionByName(smallest.select("node", F.col("least").alias("to"))).distinct(), "links")
-        if sums(after) == sums(edges):
-            return after.select("node", F.col("to").alias("component")).unionByName(
-                after.select(F.col("to").alias("node"), F.col("to").alias("component")).distinct())
-        edges = after
+        edges = stored(rest.unionByName(smallest.select("node", F.col("least").alias("to"))).distinct(), "links")
+    return edges.select("node", F.col("to").alias("component")).unionByName(
+        edges.select(F.col("to").alias("node"), F.col("to").alias("component")).distinct())
 
 
-def sums(edges: DataFrame) -> tuple:
-    """A count and a sum that tell whether two tables of links are the same."""
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("node", "to").cast("decimal(38,0)"))).first())
+def only_stars(edges: DataFrame) -> bool:
+    """Whether every node has one link, to a node that has none itself."""
+    ends = edges.select("node", F.lit(1).alias("links"), F.lit(0).alias("held")).unionByName(
+        edges.select(F.col("to").alias("node"), F.lit(0).alias("links"), F.lit(1).alias("held")))
+    nodes = ends.groupBy("node").agg(F.sum("links").alias("links"), F.max("held").alias("held"))
+    return not nodes.agg(F.max(F.col("links") + F.col("held") > 1)).first()[0]
