@@ -56,8 +56,9 @@ def shared_anchors(docs: DataFrame, window: int) -> DataFrame:
         hasher = Hasher()
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
+            # An anchor counts for each text that has it, also where the text before ends with the same one.
             found = [(anchor[turn], ids[text[turn]]) for text, _, anchor, _, _ in windows(list(batch["text"]), hasher, window)
-                     for turn in [np.flatnonzero(np.diff(anchor, prepend=~anchor[:1]) != 0)]]
+                     for turn in [np.flatnonzero((np.diff(anchor, prepend=~anchor[:1]) != 0) | (np.diff(text, prepend=-1) != 0))]]
             if found:
                 anchors, owners = map(np.concatenate, zip(*found, strict=True))
                 order = np.lexsort((owners, anchors))

@@ -56,6 +56,13 @@ def test_repeated_passages(spark, odd, empty):
     assert substring_dedup.remove_repeats(empty).count() == 0
 
 
+def test_short_copies_next_to_each_other(spark):
+    text = " ".join(f"w{i}" for i in range(50))
+    docs = spark.createDataFrame([(i, text) for i in range(1, 4)], "doc_id long, text string").coalesce(1)
+    rows = substring_dedup.remove_repeats(docs).select("doc.doc_id", "n_removed").collect()
+    assert {r["doc_id"]: r["n_removed"] for r in rows} == {1: 0, 2: 50, 3: 50}
+
+
 def test_leaks_with_other_values(spark, odd, empty):
     # Made-up questions: the second copy is consistent, the third is not.
     item = "If Anna buys 12 apples for 3.50 dollars and John eats 12 of them how much did Anna pay"
