@@ -3,7 +3,8 @@
 Texts are brought to a template: numbers, the units behind them and names become typed placeholders, and the other
 words lose case and punctuation. Windows of template words are hashed and joined with those of the benchmark. Matches
 that lie in step are one copy of an item. In a copy, each value of the item must stand for one value of the
-document throughout, and the other way round, which tells a question with new values from text that merely looks alike.
+document throughout, which tells a question with new values from text that merely looks alike. Two values may get the same
+new one.
 Everything runs as SQL functions and joins.
 """
 
@@ -110,11 +111,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
         "doc_id", "row", "item_id", "form", "windows", (F.col("at") - F.col("item_at")).alias("step"), pairs.alias("pairs"))
     copies = matched.groupBy("doc_id", "row", "item_id", "form", "windows", "step").agg(
         F.count("*").alias("found"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
-
-    def kinds(side: str) -> Column:
-        return F.size(F.array_distinct(F.transform("pairs", lambda pair: pair[side])))
-
-    consistent = (kinds("a") == F.size("pairs")) & (kinds("b") == F.size("pairs"))
+    consistent = F.size(F.array_distinct(F.transform("pairs", lambda pair: pair["a"]))) == F.size("pairs")
     share = F.col("found") / F.col("windows")
     return copies.where(consistent & (share >= min_share)).groupBy("doc_id", "item_id").agg(
         F.max(share).alias("share"), F.min(F.exists("pairs", lambda pair: pair["a"] != pair["b"])).alias("changed"))

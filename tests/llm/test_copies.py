@@ -75,6 +75,17 @@ def test_leaks_with_other_values(spark, odd, empty):
     assert decontamination.find_leaks(empty, items).count() == 0
 
 
+def leaks(spark, item: str, *texts: str) -> set[int]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r["doc_id"] for r in decontamination.find_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()}
+
+
+def test_leaks_whose_values_became_equal(spark):
+    # A made-up question.
+    item = "A farmer sells 3 apples and 5 pears at the market and then walks home with the rest of the fruit"
+    assert leaks(spark, item, item.replace("3", "4").replace("5", "4")) == {0}
+
+
 def test_packing_and_token_files(odd, empty, tokenizer_path):
     pieces = packing.cut(odd, tokenizer_path, end_id=2, capacity=64).drop("ids")
     rows = packing.pack(pieces, capacity=64).collect()
