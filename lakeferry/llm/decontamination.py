@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from lakeferry.llm.storage import stored
 
 WINDOW = 8  # template words
+PLAIN = 2  # words besides values that a window needs, or it would fit any table
 BITS = 1 << 20  # of the table that tells most windows apart from the benchmark's before they are joined
 BROADCAST_WINDOWS = 1_000_000  # of the benchmark, 24 bytes each; more are joined by a shuffle
 
 # Private characters that mark a value, and stand for it in the template.
 NUMBER, UNIT, NAME, POINT = "\ue001", "\ue002", "\ue003", "\ue004"
 MARKED = f"^[{NUMBER}-{NAME}]"
-NAMES = r" (?<=[\p{Ll},;] )(?=\p{Lu}\p{Ll})"
+# Any capitalised word may be a name, also the first of a sentence; one that is none stands for itself in a copy.
+NAMES = r"(?=\p{Lu}\p{Ll})(?<![\p{L}\p{M}\p{N}'’])"
 GAPS = r"[\s\p{Z}\p{P}\p{S}\p{C}&&[^\ue001-\ue004]]+"
 DIGIT = r"\p{N}"
 POINTS = r"(?<=\p{N})[.,:/](?=\p{N})"
@@ -92,14 +94,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
 
     An item counts as held when at least ``min_share`` of its windows lie in step in the document and its values are
     replaced consistently; ``changed`` tells whether any value was. Items and documents with fewer than eight words
-    and null texts match nothing, and windows with more values than words are left out, for they would fit
-    any table. Repeated rows are reported once; rows without an id are reported under null.
+    and null texts match nothing, and windows with fewer than two words besides values are left out, for they would
+    fit any table. Repeated rows are reported once; rows without an id are reported under null.
     """
     # A copy in capitals shows no names, so each item is looked for without names too.
     forms = F.posexplode(F.array("text", F.lower("text"))).alias("form", "text")
     items = template_windows(benchmark.select("item_id", "text").distinct().select("item_id", forms)).withColumns({
         "item_at": F.col("at"), "item_values": F.col("values")}).drop("at", "values")
-    items = items.where(F.col("window").isNotNull() & (F.size("item_values") * 2 <= WINDOW))
+    items = items.where(F.col("window").isNotNull() & (F.size("item_values") <= WINDOW - PLAIN))
     sizes = items.groupBy("item_id", "form").agg(F.count("*").alias("windows"))
     items = stored(items.join(sizes, ["item_id", "form"]), "benchmark-windows")
     rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")

@@ -86,6 +86,12 @@ def test_leaks_whose_values_became_equal(spark):
     assert leaks(spark, item, item.replace("3", "4").replace("5", "4")) == {0}
 
 
+def test_leaks_with_names_at_sentence_starts(spark):
+    # Made-up questions.
+    item = "Tom has 5 apples. Anna has 3 pears. Tom gives Anna 2 apples."
+    assert leaks(spark, item, "Paul has 7 apples. Maria has 4 pears. Paul gives Maria 6 apples.", "Paul has 7 apples. Maria sold them.") == {0}
+
+
 def test_packing_and_token_files(odd, empty, tokenizer_path):
     pieces = packing.cut(odd, tokenizer_path, end_id=2, capacity=64).drop("ids")
     rows = packing.pack(pieces, capacity=64).collect()
