@@ -2,7 +2,7 @@
 
 Texts are brought to a template: numbers, the units behind them and names become typed placeholders, and the other
 words lose case and punctuation. Windows of template words are hashed and joined with those of the benchmark. Matches
-that lie in step are one copy of an item. In a copy, each value of the item must stand for one value of the
+that lie in step, or nearly so where words were put in or left out, are one copy of an item. In a copy, each value of the item must stand for one value of the
 document throughout, which tells a question with new values from text that merely looks alike. Two values may get the same
 new one.
 Everything runs as SQL functions and joins.
@@ -24,9 +24,10 @@ BROADCAST_WINDOWS = 1_000_000  # of the benchmark, 24 bytes each; more are joine
 NUMBER, UNIT, NAME, POINT = "\ue001", "\ue002", "\ue003", "\ue004"
 MARKED = f"^[{NUMBER}-{NAME}]"
 # Any capitalised word may be a name, also the first of a sentence; one that is none stands for itself in a copy.
-NAMES = r"(?=\p{Lu}\p{Ll})(?<![\p{L}\p{M}\p{N}'’])"
+NAMES = r"(?=\p{Lu}\p{Ll})(?<![\p{L}\p{M}\p{N}'’\ue004])"
 GAPS = r"[\s\p{Z}\p{P}\p{S}\p{C}&&[^\ue001-\ue004]]+"
 DIGIT = r"\p{N}"
+SURNAMES = r" (?=\p{Lu}\p{Ll})(?<=\p{Lu}\p{Ll}{1,30} )"  # the space in a name of several words, which is one value
 POINTS = r"(?<=\p{N})[.,:/](?=\p{N})"
 
 # Units that may follow a number, in lower or upper case.
@@ -41,7 +42,8 @@ VALUES = rf"(?i)(\p{{N}}[\p{{N}}{POINT}]*)(?:\s*({'|'.join(UNITS)})(?![\p{{L}}\p
 
 def marked_text(text: Column) -> Column:
     """The text in lower case with a mark before each value. A number always has a unit, maybe an empty one."""
-    named = F.regexp_replace(F.coalesce(text, F.lit("")), NAMES, f" {NAME}")
+    joined = F.regexp_replace(F.coalesce(text, F.lit("")), SURNAMES, POINT)
+    named = F.regexp_replace(joined, NAMES, f" {NAME}")
     valued = F.regexp_replace(F.regexp_replace(named, POINTS, POINT), VALUES, f" {NUMBER}$1 {UNIT}$2 ")
     return F.lower(F.when(text.rlike(DIGIT), valued).otherwise(named))
 
@@ -89,20 +91,38 @@ def bits_of(windows: DataFrame) -> Column:
     return every.agg(F.transform(in_order, lambda x: x["bits"]).alias("bits")).scalar()
 
 
+def consistent(pairs: Column) -> Column:
+    """Whether each value of the item stands for one value of the document."""
+    return F.size(F.array_distinct(F.transform(pairs, lambda pair: pair["a"]))) == F.size(pairs)
+
+
+def merged(steps: Column) -> Column:
+    """Put the steps of a copy together, the longest first, without those that contradict the values so far."""
+    def add(copy: Column, step: Column) -> Column:
+        pairs = F.array_union(copy["pairs"], step["pairs"])
+        return F.when(consistent(pairs), F.struct(
+            F.array_union(copy["places"], step["places"]).alias("places"), pairs.alias("pairs"))).otherwise(copy)
+
+    in_order = F.reverse(F.array_sort(steps))
+    first = F.struct(in_order[0]["places"].alias("places"), in_order[0]["pairs"].alias("pairs"))
+    return F.aggregate(in_order, first, add)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:
     """The benchmark items that documents hold: ``doc_id``, ``item_id``, ``share`` and ``changed``.
 
-    An item counts as held when at least ``min_share`` of its windows lie in step in the document and its values are
-    replaced consistently; ``changed`` tells whether any value was. Items and documents with fewer than eight words
-    and null texts match nothing, and windows with fewer than two words besides values are left out, for they would
-    fit any table. Repeated rows are reported once; rows without an id are reported under null.
+    An item counts as held when windows that lie nearly in step in the document cover at least ``min_share`` of its words
+    and its values are replaced consistently; ``changed`` tells whether any value was. Items and documents with fewer
+    than eight words and null texts match nothing, and windows with fewer than two words besides values are left out,
+    for they would fit any table. Repeated rows are reported once; rows without an id are reported under null.
     """
     # A copy in capitals shows no names, so each item is looked for without names too.
     forms = F.posexplode(F.array("text", F.lower("text"))).alias("form", "text")
     items = template_windows(benchmark.select("item_id", "text").distinct().select("item_id", forms)).withColumns({
         "item_at": F.col("at"), "item_values": F.col("values")}).drop("at", "values")
-    items = items.where(F.col("window").isNotNull() & (F.size("item_values") <= WINDOW - PLAIN))
-    sizes = items.groupBy("item_id", "form").agg(F.count("*").alias("windows"))
+    items = items.where(F.col("window").isNotNull())
+    sizes = items.groupBy("item_id", "form").agg((F.max("item_at") + WINDOW).alias("words"))
+    items = items.where(F.size("item_values") <= WINDOW - PLAIN)
     items = stored(items.join(sizes, ["item_id", "form"]), "benchmark-windows")
     rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
     windows = template_windows(rows, bits_of(items))
@@ -110,10 +130,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
         items = F.broadcast(items)
     pairs = F.arrays_zip(F.col("item_values").alias("a"), F.col("values").alias("b"))
     matched = windows.join(items, "window").select(
-        "doc_id", "row", "item_id", "form", "windows", (F.col("at") - F.col("item_at")).alias("step"), pairs.alias("pairs"))
-    copies = matched.groupBy("doc_id", "row", "item_id", "form", "windows", "step").agg(
-        F.count("*").alias("found"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
-    consistent = F.size(F.array_distinct(F.transform("pairs", lambda pair: pair["a"]))) == F.size("pairs")
-    share = F.col("found") / F.col("windows")
-    return copies.where(consistent & (share >= min_share)).groupBy("doc_id", "item_id").agg(
+        "doc_id", "row", "item_id", "form", "words", "item_at", (F.col("at") - F.col("item_at")).alias("step"), pairs.alias("pairs"))
+    copy = ["doc_id", "row", "item_id", "form", "words"]
+    steps = matched.groupBy(*copy, "step").agg(
+        F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
+    # Stretches as long as the item overlap by half, so steps that differ by less than half of it meet in one.
+    half = F.floor(F.col("step") * 2 / F.col("words"))
+    near = steps.where(consistent(F.col("pairs"))).select(
+        *copy, F.explode(F.array(half, half + 1)).alias("stretch"),
+        F.struct(F.size("places").alias("size"), "step", "places", "pairs").alias("step"))
+    copies = near.groupBy(*copy, "stretch").agg(merged(F.collect_list("step")).alias("copy")).select(*copy, "copy.*")
+    covered = F.size(F.array_distinct(F.flatten(F.transform("places", lambda at: F.sequence(at, at + WINDOW - 1)))))
+    share = covered / F.col("words")
+    return copies.where(share >= min_share).groupBy("doc_id", "item_id").agg(
         F.max(share).alias("share"), F.min(F.exists("pairs", lambda pair: pair["a"] != pair["b"])).alias("changed"))

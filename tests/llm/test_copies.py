@@ -92,6 +92,15 @@ def test_leaks_with_names_at_sentence_starts(spark):
     assert leaks(spark, item, "Paul has 7 apples. Maria has 4 pears. Paul gives Maria 6 apples.", "Paul has 7 apples. Maria sold them.") == {0}
 
 
+def test_leaks_with_a_word_put_in(spark):
+    # Made-up questions.
+    words = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(40)]
+    assert leaks(spark, " ".join(words), " ".join([*words[:20], "new", *words[20:]]), " ".join(words[:15])) == {0}
+    assert leaks(spark, " ".join(words[:18]), " ".join([*words[:9], "new", *words[10:18]])) == {0}
+    item = "the baker gave Anna a loaf of bread and then Anna went back to the old house by the river"
+    assert leaks(spark, item, item.replace("Anna", "Maria Lopez")) == {0}
+
+
 def test_packing_and_token_files(odd, empty, tokenizer_path):
     pieces = packing.cut(odd, tokenizer_path, end_id=2, capacity=64).drop("ids")
     rows = packing.pack(pieces, capacity=64).collect()
