@@ -16,13 +16,18 @@ from pyspark.sql import functions as F
 from lakeferry.llm.storage import stored
 
 WINDOW = 8  # template words
-PLAIN = 2  # words besides values that a window needs, or it would fit any table
+PLAIN = 2  # words besides values that a window needs to match by its template, or it would fit any table
+SHORT_PLAIN = 3  # the same for an item with fewer words than a window, in which names are no values
 BITS = 1 << 20  # of the table that tells most windows apart from the benchmark's before they are joined
 BROADCAST_WINDOWS = 1_000_000  # of the benchmark, 24 bytes each; more are joined by a shuffle
 
 # Private characters that mark a value, and stand for it in the template.
 NUMBER, UNIT, NAME, POINT = "\ue001", "\ue002", "\ue003", "\ue004"
 MARKED = f"^[{NUMBER}-{NAME}]"
+
+# What a window's words may differ in: all values, numbers and units only, or nothing.
+VALUES_FREE, NUMBERS_FREE, LITERAL = range(3)
+KINDS = {VALUES_FREE: MARKED, NUMBERS_FREE: f"^[{NUMBER}{UNIT}]"}
 # Any capitalised word may be a name, also the first of a sentence; one that is none stands for itself in a copy.
 NAMES = r"(?=\p{Lu}\p{Ll})(?<![\p{L}\p{M}\p{N}'’\ue004])"
 GAPS = r"[\s\p{Z}\p{P}\p{S}\p{C}&&[^\ue001-\ue004]]+"
@@ -48,31 +53,71 @@ def marked_text(text: Column) -> Column:
     return F.lower(F.when(text.rlike(DIGIT), valued).otherwise(named))
 
 
-def template_windows(rows: DataFrame, among: Column | None = None) -> DataFrame:
-    """Explode ``text`` to one row per window: the other columns, ``at``, ``window`` and ``values``.
+def template_windows(rows: DataFrame, shapes: list[tuple[int, int]], among: Column | None = None) -> DataFrame:
+    """Explode ``text`` to one row per window: the other columns, ``at``, ``length``, ``kind``, ``window`` and ``values``.
 
-    ``values`` are the marked words of the window. With ``among``, a table of bits from ``bits_of``, only windows
-    whose bit is set are given. A text with none gives one row without a window.
+    ``shapes`` are the lengths and kinds of windows to make. ``values`` are the marked words of the window. With
+    ``among``, a table of bits from ``bits_of``, only windows whose bit is set are given; without it, windows shorter than
+    ``WINDOW`` are made of whole texts only. A text with none gives one row without a window.
     """
     others = [name for name in rows.columns if name != "text"]
     found = rows.select(*others, marked_text(F.col("text")).alias("marked"), *([] if among is None else [among.alias("bits")]))
     found = found.withColumn("words", F.array_remove(F.split("marked", GAPS), ""))
-    template = F.when(F.col("marked").rlike(f"[{NUMBER}-{NAME}]"), F.transform("words", lambda w: F.xxhash64(
-        F.when(w.rlike(MARKED), F.substring(w, 1, 1)).otherwise(w)))).otherwise(
-            F.transform("words", lambda w: F.xxhash64(w)))
-    found = found.withColumn("hashes", template)
-    found = found.withColumn("windows", F.when(F.size("words") >= WINDOW, F.transform(
-        F.sequence(F.lit(0), F.size("words") - WINDOW),
-        lambda i: F.xxhash64(*[F.col("hashes")[i + k] for k in range(WINDOW)]))))
-    windows = F.col("windows")
+    for kind in sorted({kind for _, kind in shapes}):
+        found = found.withColumn(f"hashes_{kind}", word_hashes(kind))
+    for length, kind in shapes:
+        fits = F.size("words") == length if among is None and length < WINDOW else F.size("words") >= length
+        found = found.withColumn(f"windows_{length}_{kind}", F.when(fits, run_hashes(length, kind)))
+    chosen = [chosen_windows(length, kind, among is not None) for length, kind in shapes]
+    every = chosen[0] if len(chosen) == 1 else F.flatten(F.array_compact(F.array(*chosen)))
+    # The outer form keeps Spark from working out all windows once more to see whether there are any.
+    return found.select(*others, F.explode_outer(every).alias("found")).select(*others, "found.*")
+
+
+def run_hashes(length: int, kind: int) -> Column:
+    """The hash of every run of ``length`` words."""
+    hashes = F.col(f"hashes_{kind}")
+    return F.transform(F.sequence(F.lit(0), F.size("words") - length),
+                       lambda i: F.xxhash64(F.lit(kind), *[hashes[i + k] for k in range(length)]))
+
+
+def chosen_windows(length: int, kind: int, sifted: bool) -> Column:
+    """The windows of one shape with their places and values, if ``sifted`` only those that ``bits`` holds."""
+    windows = F.col(f"windows_{length}_{kind}")
     places = F.when(F.size(windows) > 0, F.sequence(F.lit(0), F.size(windows) - 1))
-    if among is not None:
+    if sifted:
         places = F.filter(places, lambda i: has_bit(F.col("bits"), windows[i]))
-    chosen = F.transform(places, lambda i: F.struct(
-        i.alias("at"), windows[i].alias("window"),
-        F.filter(F.slice("words", i + 1, WINDOW), lambda w: w.rlike(MARKED)).alias("values")))
-    # The outer form keeps Spark from working out all windows once more to see whether there are any.
-    return found.select(*others, F.explode_outer(chosen).alias("found")).select(*others, "found.*")
+    return F.transform(places, lambda i: F.struct(
+        i.alias("at"), F.lit(length).alias("length"), F.lit(kind).alias("kind"), windows[i].alias("window"),
+        F.filter(F.slice("words", i + 1, length), lambda w: w.rlike(MARKED)).alias("values")))
+
+
+def word_hashes(kind: int) -> Column:
+    """The hashes of ``words``, those that may differ by their mark alone, the others without it."""
+    def literal(w: Column) -> Column:
+        return F.when(w.rlike(MARKED), F.substring(w, 2, 1 << 30)).otherwise(w)
+
+    def replaced(w: Column) -> Column:
+        if kind == LITERAL:
+            return literal(w)
+        return F.when(w.rlike(KINDS[kind]), F.substring(w, 1, 1)).otherwise(w if kind == VALUES_FREE else literal(w))
+
+    plain = F.transform("words", lambda w: F.xxhash64(w))
+    return F.when(F.col("marked").rlike(f"[{NUMBER}-{NAME}]"), F.transform("words", lambda w: F.xxhash64(replaced(w)))).otherwise(plain)
+
+
+def item_windows(benchmark: DataFrame) -> DataFrame:
+    """The windows to look for: ``item_id``, ``form``, ``item_at``, ``length``, ``kind``, ``window``, ``item_values``, ``words``."""
+    # A copy in capitals shows no names, so each item is looked for without names too.
+    forms = F.posexplode(F.array("text", F.lower("text"))).alias("form", "text")
+    shapes = [(WINDOW, VALUES_FREE), (WINDOW, LITERAL), *[(n, kind) for n in range(1, WINDOW) for kind in (NUMBERS_FREE, LITERAL)]]
+    found = template_windows(benchmark.select("item_id", "text").distinct().select("item_id", forms), shapes)
+    numbers = F.size(F.filter("values", lambda w: ~w.startswith(NAME)))
+    kind = F.when(F.col("length") == WINDOW, F.when(F.size("values") <= WINDOW - PLAIN, VALUES_FREE).otherwise(LITERAL)).otherwise(
+        F.when(F.col("length") - numbers >= SHORT_PLAIN, NUMBERS_FREE).otherwise(LITERAL))
+    found = found.where(F.col("window").isNotNull() & (F.col("kind") == kind)).withColumnsRenamed({"at": "item_at", "values": "item_values"})
+    sizes = found.groupBy("item_id", "form").agg(F.max(F.col("item_at") + F.col("length")).alias("words"))
+    return found.join(sizes, ["item_id", "form"])
 
 
 def has_bit(bits: Column, window: Column) -> Column:
@@ -112,20 +157,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
     """The benchmark items that documents hold: ``doc_id``, ``item_id``, ``share`` and ``changed``.
 
     An item counts as held when windows that lie nearly in step in the document cover at least ``min_share`` of its words
-    and its values are replaced consistently; ``changed`` tells whether any value was. Items and documents with fewer
-    than eight words and null texts match nothing, and windows with fewer than two words besides values are left out,
-    for they would fit any table. Repeated rows are reported once; rows without an id are reported under null.
+    and its values are replaced consistently; ``changed`` tells whether any value was. Windows with fewer than two words
+    besides values would fit any table, so they are found word for word only. An item with fewer than eight words is found
+    as a whole: with other numbers if it has three other words, else word for word. Null texts match nothing. Repeated rows are reported once; rows without an id are reported under null.
     """
-    # A copy in capitals shows no names, so each item is looked for without names too.
-    forms = F.posexplode(F.array("text", F.lower("text"))).alias("form", "text")
-    items = template_windows(benchmark.select("item_id", "text").distinct().select("item_id", forms)).withColumns({
-        "item_at": F.col("at"), "item_values": F.col("values")}).drop("at", "values")
-    items = items.where(F.col("window").isNotNull())
-    sizes = items.groupBy("item_id", "form").agg((F.max("item_at") + WINDOW).alias("words"))
-    items = items.where(F.size("item_values") <= WINDOW - PLAIN)
-    items = stored(items.join(sizes, ["item_id", "form"]), "benchmark-windows")
+    items = stored(item_windows(benchmark), "benchmark-windows")
+    shapes = [(r["length"], r["kind"]) for r in items.select("length", "kind").distinct().collect()]
+    items = items.drop("length", "kind")
     rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
-    windows = template_windows(rows, bits_of(items))
+    windows = template_windows(rows, sorted(shapes) or [(WINDOW, VALUES_FREE)], bits_of(items))
     if items.count() <= BROADCAST_WINDOWS:
         items = F.broadcast(items)
     pairs = F.arrays_zip(F.col("item_values").alias("a"), F.col("values").alias("b"))
@@ -140,7 +180,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
         *copy, F.explode(F.array(half, half + 1)).alias("stretch"),
         F.struct(F.size("places").alias("size"), "step", "places", "pairs").alias("step"))
     copies = near.groupBy(*copy, "stretch").agg(merged(F.collect_list("step")).alias("copy")).select(*copy, "copy.*")
-    covered = F.size(F.array_distinct(F.flatten(F.transform("places", lambda at: F.sequence(at, at + WINDOW - 1)))))
+    covered = F.size(F.array_distinct(F.flatten(F.transform("places", lambda at: F.sequence(at, at + F.least(F.col("words"), F.lit(WINDOW)) - 1)))))
     share = covered / F.col("words")
     return copies.where(share >= min_share).groupBy("doc_id", "item_id").agg(
         F.max(share).alias("share"), F.min(F.exists("pairs", lambda pair: pair["a"] != pair["b"])).alias("changed"))

@@ -101,6 +101,13 @@ def test_leaks_with_a_word_put_in(spark):
     assert leaks(spark, item, item.replace("Anna", "Maria Lopez")) == {0}
 
 
+def test_leaks_of_short_items_and_of_items_full_of_values(spark):
+    # Made-up questions.
+    assert leaks(spark, "What is the capital of France?", "Quiz: what is the capital of France? Paris.", "Rome is the capital of Italy.") == {0}
+    assert leaks(spark, "Compute 17 * 23 - 5 + 8", "Now compute 17 * 23 - 5 + 8.", "Now compute 1 * 2 - 3 + 4.") == {0}
+    assert leaks(spark, "How much is 5 plus 7?", "How much is 6 plus 9?", "How much is it?") == {0}
+
+
 def test_packing_and_token_files(odd, empty, tokenizer_path):
     pieces = packing.cut(odd, tokenizer_path, end_id=2, capacity=64).drop("ids")
     rows = packing.pack(pieces, capacity=64).collect()
