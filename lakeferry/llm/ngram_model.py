@@ -1,20 +1,19 @@
 """Language-model scores from n-gram counts in a log-frequency Bloom filter.
 
 Words and pairs of words are counted over all training texts. A count c is stored as the levels it reaches:
-the n-gram is added once for each level j with ``STEP`` to the power j at most c. Asking for level 1, 2, ... until
-the filter says no gives the count back to within a factor of ``STEP``. The filter is a few bytes per repeated
-n-gram, so every worker can hold it.
+the n-gram is added once for each level j from 0 on with ``STEP`` to the power j at most c. Asking for level 0, 1, ... until
+the filter says no gives the count back to within a factor of ``STEP``. Level 0 holds every n-gram that was seen.
 
 A text's score is the sum over its words, and its end, of the logarithm of an interpolated probability: how often
 the word followed the one before, mixed with how often it occurs at all.
 
-The size of the filter is bounded. No more than N / t n-grams can occur t times in N words; t, from 2 on, is the least
-count for which all n-grams that reach it are sure to fit.
+The filter grows with the training texts. While it is small, every worker holds it; a larger one stays in
+segments, and the n-grams of the texts are sent to the segments that know them. Both ways give the same scores.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,8 +26,9 @@ from lakeferry.llm.storage import stored
 from lakeferry.llm.word_hashes import BASE, END, NEXT, Hasher, mixed
 
 STEP = 1.5
-FILTER_BYTES = 1 << 28
-BITS_PER_WORD = 3  # of a training text, while the filter is below its bound
+FILTER_BYTES = 1 << 28  # of a filter that every worker holds
+BITS_PER_WORD = 8  # of a training text
+PART_BYTES = 1 << 23  # of texts that are scored together when the filter stays in segments
 FREQUENT = 1 << 19  # words whose exact counts every worker holds
 PAIR_WEIGHT = 0.2
 
@@ -40,8 +40,8 @@ class Model:
     words: DataFrame  # word (hash), count
     total: int
     distinct: int
-    filter: bloom.Filter
-    least: int
+    filter: DataFrame  # segment, bits
+    segments: int
 
 
 def tokens(texts: list[str], hasher: Hasher) -> Iterator[tuple[np.ndarray, ...]]:
@@ -83,8 +83,7 @@ def train(docs: DataFrame) -> Model:
     """Count every text of ``docs`` and build the filter."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     guess = size // 5 + 1  # words, rather too many
-    segments = bloom.segments_for(BITS_PER_WORD * guess, FILTER_BYTES)
-    least = max(2, -(-BITS_PER_WORD * 2 * guess // (8 * FILTER_BYTES)))
+    segments = bloom.segments_for(BITS_PER_WORD * guess, BITS_PER_WORD * guess)
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # The rows of a segment come together, sorted; a segment's n-grams are few by its size.
@@ -95,9 +94,8 @@ def train(docs: DataFrame) -> Model:
                 counts = np.bincount(place, part["count"].to_numpy(), len(ngrams)).astype(np.int64)
                 if words == 1:
                     yield pd.DataFrame({"word": ngrams, "count": counts, "segment": None, "bits": None})
-                often = counts >= least
                 held = [] if words == 1 else held
-                held += levels(ngrams[often].view(np.uint64), counts[often])
+                held += levels(ngrams.view(np.uint64), counts)
             homes = group["segment"].iloc[0]
             yield pd.DataFrame({"word": None, "count": None, "segment": [homes],
                                 "bits": [bloom.segment_bits(np.concatenate([*held, np.zeros(0, np.uint64)]))]})
@@ -107,8 +105,7 @@ def train(docs: DataFrame) -> Model:
     found = stored(parts.mapInPandas(add_up, "word long, count long, segment int, bits binary"), "ngrams")
     words = found.where("word is not null").select("word", "count")
     total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    rows = found.where("bits is not null").select("segment", "bits").collect()
-    return Model(words, total, distinct, bloom.assemble(rows, segments), least)
+    return Model(words, total, distinct, found.where("bits is not null").select("segment", "bits"), segments)
 
 
 def whole_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -125,7 +122,7 @@ def whole_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def levels(ngrams: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     """The items to add for n-grams with these counts."""
-    found, number = [], 1
+    found, number = [], 0
     while len(ngrams):
         found.append(level(ngrams, number))
         reach = counts >= STEP ** (number + 1)
@@ -133,30 +130,36 @@ def levels(ngrams: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     return found
 
 
-def look_up(held: bloom.Filter, ngrams: np.ndarray) -> np.ndarray:
+def look_up(held: bloom.Filter, ngrams: np.ndarray, homes: np.ndarray | None = None) -> np.ndarray:
     """The counts of n-grams as the filter knows them; 0 for those it does not hold."""
-    counts, asked, number = np.zeros(len(ngrams)), np.arange(len(ngrams)), 1
-    homes = (ngrams.view(np.int64) % len(held.bits)).astype(np.int64)
+    counts, asked, number = np.zeros(len(ngrams)), np.arange(len(ngrams)), 0
+    if homes is None:
+        homes = (ngrams.view(np.int64) % len(held.bits)).astype(np.int64)
     while len(asked):
         asked = asked[held.holds(level(ngrams[asked], number), homes[asked])]
-        counts[asked] = STEP ** number * (1 + STEP) / 2 if number > 1 else STEP * STEP
+        # The middle of the whole numbers that reach this level and not the next.
+        counts[asked] = (np.ceil(STEP ** number) + np.ceil(STEP ** (number + 1)) - 1) / 2
         number += 1
     return counts
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
+def score(docs: DataFrame, model: Model, most_bytes: int = FILTER_BYTES) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     ``score`` is the model's log10 probability of the text and its end. ``base_score`` is that of single words with
     exact counts and one added to each; ``n_known`` counts the tokens that training has seen. A null text is empty:
-    its only token is its end. Repeated rows score alike. Without training texts every token is unknown.
+    its only token is its end. Repeated rows score alike. Without training texts every token is unknown. Workers hold a
+    filter of up to ``most_bytes`` whole.
     """
     often = frequent(model.words)
     space = float(model.total + model.distinct + 1)
-    sent = docs.sparkSession.sparkContext.broadcast((often["word"].to_numpy().view(np.uint64), often["count"].to_numpy(), model.filter))
+    whole = model.segments << (bloom.SEGMENT - 3) <= most_bytes
+    held = bloom.assemble(model.filter.collect(), model.segments) if whole else None
+    sent = docs.sparkSession.sparkContext.broadcast((often["word"].to_numpy().view(np.uint64), often["count"].to_numpy(), held))
 
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def measure(batches: Iterator[pd.DataFrame], known: Callable[[np.ndarray], np.ndarray] | None = None) -> Iterator[pd.DataFrame]:
         names, counts, held = sent.value
+        known = known or (lambda ngrams: look_up(held, ngrams))
         hasher = Hasher(lower=True)
         for batch in batches:
             for text, word, pairs in tokens(list(batch["text"]), hasher):
@@ -165,12 +168,12 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                 at = np.minimum(np.searchsorted(names, unique), max(0, len(names) - 1))
                 sure = names[at] == unique if len(names) else np.zeros(len(unique), bool)
                 exact = np.where(sure, counts[at] if len(names) else 0, 0)
-                rough = look_up(held, unique)
+                rough = known(unique)
                 single = (np.where(sure, exact, rough) + 1) / space
                 before = np.concatenate([place[np.flatnonzero(unique[place] == END)[:1]], place[:-1]])
                 seen, turn = np.unique(pairs, return_inverse=True)
                 context = np.maximum(np.where(sure, exact, rough), 1)[before]
-                follows = np.minimum(look_up(held, seen)[turn] / context, 1)
+                follows = np.minimum(known(seen)[turn] / context, 1)
                 chance = PAIR_WEIGHT * follows + (1 - PAIR_WEIGHT) * single[place]
                 sums = [np.bincount(text - text[0], x, size) for x in (np.ones(len(text)), sure[place], np.log10(exact[place] + 1.0), np.log10(chance))]
                 rare = ~sure[place]
@@ -182,8 +185,21 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
                        F.monotonically_increasing_id().alias("row"))
-    measured = stored(rows.mapInPandas(
-        measure, "doc_id long, row long, n_tokens long, n_sure long, sure_sum double, score double, rare array<long>"), "scores")
+    columns = "doc_id long, row long, n_tokens long, n_sure long, sure_sum double, score double, rare array<long>"
+    if whole:
+        measured = rows.mapInPandas(lambda batches: measure(batches), columns)
+    else:
+        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        part = F.pmod(F.xxhash64("row"), F.lit(size // PART_BYTES + 1)).alias("part")
+        texts = stored(rows.select("*", part), "texts")
+
+        def measure_part(group: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+            answers = answers.sort_values("ngram")
+            ngrams, counts = answers["ngram"].to_numpy(), answers["count"].to_numpy()
+            return pd.concat(measure(iter([group]), lambda asked: counts[np.searchsorted(ngrams, asked.view(np.int64))]))
+
+        measured = texts.groupBy("part").cogroup(known_counts(texts, model).groupBy("part")).applyInPandas(measure_part, columns)
+    measured = stored(measured, "scores")
     # Words that are not held by every worker are few per text; they meet their counts in a join.
     rest = (measured.select("row", F.explode("rare").alias("word")).join(model.words, "word")
             .groupBy("row").agg(F.count("*").alias("n_rest"), F.sum(F.log10(F.col("count") + 1.0)).alias("rest_sum")))
@@ -193,6 +209,25 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         "doc_id", "n_tokens", (F.col("n_sure") + F.coalesce("n_rest", none)).alias("n_known"), base.alias("base_score"), "score")
 
 
+def known_counts(texts: DataFrame, model: Model) -> DataFrame:
+    """What the filter's segments know of the n-grams in each part of the texts: ``part``, ``ngram``, ``count``."""
+    segments = model.segments
+
+    def ask(group: pd.DataFrame) -> pd.DataFrame:
+        found = [x for _, word, pairs in tokens(list(group["text"]), Hasher(lower=True)) for x in (word, pairs)]
+        ngrams = np.unique(np.concatenate(found)).view(np.int64)
+        return pd.DataFrame({"part": group["part"].iloc[0], "ngram": ngrams, "segment": ngrams % segments})
+
+    def answer(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        ngrams = asked["ngram"].to_numpy().view(np.uint64)
+        bits = bloom.assemble([(0, bits) for bits in held["bits"]], 1)
+        return pd.DataFrame({"part": asked["part"], "ngram": asked["ngram"], "count": look_up(bits, ngrams, np.zeros(len(ngrams), np.int64))})
+
+    asked = texts.groupBy("part").applyInPandas(ask, "part long, ngram long, segment int")
+    return asked.groupBy("segment").cogroup(model.filter.groupBy("segment")).applyInPandas(
+        answer, "part long, ngram long, count double")
+
+
 def frequent(words: DataFrame) -> pd.DataFrame:
     """The most frequent words with their exact counts, sorted by hash and at most ``FREQUENT`` many."""
     sizes = words.groupBy(F.floor(F.log2("count")).alias("power")).count().collect()

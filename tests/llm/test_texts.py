@@ -6,8 +6,11 @@ import math
 import re
 from collections import Counter
 
-from lakeferry.llm import language, ngram_model, quality_model, quality_rules
+import numpy as np
+
+from lakeferry.llm import bloom, language, ngram_model, quality_model, quality_rules
 from lakeferry.llm.byte_network import ByteNetwork
+from lakeferry.llm.word_hashes import Hasher
 
 SPACES = r"[^\x20\x09-\x0D]+"
 
@@ -72,3 +75,12 @@ def test_language_model_base_score(odd, empty):
     assert all(math.isclose(a, b) for a, b in zip(sorted(r["base_score"] for r in rows), expected, strict=True))
     assert all(r["score"] < 0 and r["n_known"] == r["n_tokens"] for r in rows)
     assert {r["n_known"] for r in ngram_model.score(odd, ngram_model.train(empty)).collect()} == {0}
+
+
+def test_language_model_knows_what_it_saw_once(odd):
+    model = ngram_model.train(odd)
+    held = bloom.assemble(model.filter.collect(), model.segments)
+    once = np.concatenate([pairs for _, _, pairs in ngram_model.tokens(["No id here, but words."], Hasher(lower=True))])
+    assert (ngram_model.look_up(held, once) >= 1).all()
+    whole, parts = (sorted(ngram_model.score(odd, model, most).collect(), key=str) for most in (1 << 28, 0))
+    assert len(whole) == 7 and whole == parts
