@@ -1,18 +1,17 @@
-"""Remove passages that an earlier document already holds, by prefix-partitioned suffix trees.
+"""Remove passages that an earlier document already holds, by hashes of all their windows.
 
-A suffix is what follows a place in a text, up to the length of a window. Suffixes are split by
-their first words into groups of bounded size: by a short prefix, and by the whole window where the
-short one is too common. In a group the suffixes are sorted, which is the order of the leaves of their
-tree; neighbours that agree on a whole window hang under the same deep internal node, and such a node is
-a repeat. All its leaves but those of the smallest ``doc_id`` are removed.
+A passage that repeats is a run of windows that repeat, so it is enough to find equal windows. Windows are split
+by their first words into groups of bounded size: by a short prefix, and by the whole window where the short
+one is too common. In a group they are sorted by the hash of all their words, which brings equal ones together. All
+but those of the smallest ``doc_id`` are removed.
 
-Two steps keep the trees small without losing a repeat:
+Two steps keep the groups small without losing a repeat:
 
 * Every window has an anchor, the smallest hash of its short runs. Equal windows have equal anchors,
   so only windows whose anchor occurs in two documents can repeat. The anchors pass through a Bloom filter
-  of bounded size; what it lets through by mistake is sorted out by the trees.
-* Of the equal suffixes in one batch of documents, only the first goes to the trees; the others are
-  known to repeat it. A passage that a third of all documents share sends one suffix per batch.
+  of bounded size; what it lets through by mistake is sorted out by the groups.
+* Of the equal windows in one batch of documents, only the first goes to the groups; the others are
+  known to repeat it. A passage that a third of all documents share sends one window per batch.
 """
 
 from __future__ import annotations
@@ -31,7 +30,7 @@ from lakeferry.llm.storage import stored
 from lakeferry.llm.word_hashes import Hasher, mixed, run_hashes, run_minima
 
 ANCHOR = 8  # words in the runs that anchors are chosen from, and in a short prefix
-GROUP = 200_000  # suffixes that may share a short prefix
+GROUP = 200_000  # windows that may share a short prefix
 FILTER_BYTES = 1 << 28
 
 
@@ -72,11 +71,11 @@ def shared_anchors(docs: DataFrame, window: int) -> DataFrame:
         "low < high").select("anchor")
 
 
-def suffixes(docs: DataFrame, shared: bloom.Filter, window: int) -> DataFrame:
-    """The suffixes that may repeat: ``path``, ``prefix``, ``doc_id``, ``version``, ``at`` and ``known``.
+def candidates(docs: DataFrame, shared: bloom.Filter, window: int) -> DataFrame:
+    """The windows that may repeat: ``path``, ``prefix``, ``doc_id``, ``version``, ``at`` and ``known``.
 
-    ``version`` tells texts with the same ``doc_id`` apart. ``known`` is 0 for a suffix that the trees must
-    judge; otherwise that many suffixes from ``at`` on are known to repeat a smaller document.
+    ``version`` tells texts with the same ``doc_id`` apart. ``known`` is 0 for a window that the groups must
+    judge; otherwise that many windows from ``at`` on are known to repeat a smaller document.
     """
     sent = docs.sparkSession.sparkContext.broadcast(shared)
 
@@ -115,26 +114,26 @@ def suffixes(docs: DataFrame, shared: bloom.Filter, window: int) -> DataFrame:
 
 def repeats(found: DataFrame) -> DataFrame:
     """The places whose window starts in a smaller document too: ``doc_id``, ``version``, ``at``, ``many``."""
-    # Fewer prefixes than suffixes / GROUP can be common, so this side stays small.
+    # Fewer prefixes than windows / GROUP can be common, so this side stays small.
     common = found.groupBy("prefix").count().where(F.col("count") > GROUP).select("prefix", F.lit(True).alias("common"))
     parts = found.join(F.broadcast(common), "prefix", "left").withColumn(
         "part", F.when(F.col("common") | (F.col("known") > 0), F.hash("path")).otherwise(F.col("prefix")))
 
-    def deep_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        path, least = None, None  # of the node that the last leaf hangs under
+    def equal_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        path, least = None, None  # of the last window, and the smallest document that has it
         for batch in batches:
             paths, owners, known = (batch[name].to_numpy() for name in ("path", "doc_id", "known"))
             head = np.concatenate([[path is None or paths[0] != path], paths[1:] != paths[:-1]])
             firsts = np.concatenate([[0 if least is None else least], owners[head]])
-            of_node = firsts[np.cumsum(head)]
-            path, least = paths[-1], of_node[-1]
-            again = (owners > of_node) | (known > 0)
+            of_window = firsts[np.cumsum(head)]
+            path, least = paths[-1], of_window[-1]
+            again = (owners > of_window) | (known > 0)
             yield pd.DataFrame({"doc_id": owners[again], "version": batch["version"].to_numpy()[again],
                                 "at": batch["at"].to_numpy()[again], "many": np.maximum(known[again], 1)})
 
-    leaves = parts.select("part", "path", "doc_id", "version", "at", "known").repartition("part")
-    return leaves.sortWithinPartitions(F.col("known") > 0, "path", "doc_id").mapInPandas(
-        deep_nodes, "doc_id long, version long, at int, many int")
+    placed = parts.select("part", "path", "doc_id", "version", "at", "known").repartition("part")
+    return placed.sortWithinPartitions(F.col("known") > 0, "path", "doc_id").mapInPandas(
+        equal_windows, "doc_id long, version long, at int, many int")
 
 
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -149,7 +148,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
     anchors = stored(shared_anchors(texts, window), "anchors")
     segments = bloom.segments_for(12 * anchors.count(), FILTER_BYTES)
-    found = stored(suffixes(texts, bloom.build(anchors, segments), window), "suffixes")
+    found = stored(candidates(texts, bloom.build(anchors, segments), window), "candidates")
     spans = repeats(found).groupBy("doc_id", "version").agg(F.collect_list(F.struct("at", "many")).alias("spans"))
 
     @F.pandas_udf("clean_text string, n_words long, n_removed long")
