@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.llm import decontamination, language, ngram_model, packing, quality_model, quality_rules, simhash, substring_dedup, token_files, url_filter
+from lakeferry.llm import decontamination, language, lexical_search, ngram_model, ordered_packing, packing
+from lakeferry.llm import quality_model, quality_rules, simhash, substring_dedup, token_alignment, token_files, url_filter
 from lakeferry.llm.columns import split_words
 from lakeferry.llm.url_labels import labelled_urls
 
@@ -21,9 +22,9 @@ URL_RULES = [
 ]
 
 
-def tokenizer_file() -> str:
-    """The byte-level BPE tokenizer in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer in the folder that TOKENIZER_DIR names; by default the byte-level BPE."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -109,3 +110,23 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The benchmark items that each document holds, word for word or with other values."""
     return decontamination.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def token_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies lie over each other in every document, and how usual their pairs are."""
+    pieces = tokenizer_file("piece_bpe_32k.model")
+    aligned = token_alignment.align(table(spark, folder, "documents"), tokenizer_file(), pieces)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return token_alignment.with_link_counts(aligned.select("*", digest).drop("groups"), pieces).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def sequences_in_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document goes in sequences of 2048 tokens that keep the documents' order."""
+    pieces = ordered_packing.pack_in_order(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item's words best."""
+    return lexical_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), most=50)
