@@ -82,3 +82,26 @@ def license_name(variant: str) -> str:
 def has_string_id(variant: str) -> str:
     """True when the document is an object whose key ``id`` holds a string."""
     return f"coalesce({vtype(variant, '$.id')} = 'STRING', false)"
+
+
+# A JSON number that is no part of a string, behind everything from the last one on. \G and the possessive marks (+)
+# keep a match from starting inside a string and the matcher from going back.
+_NUMBER = (r'\G((?:[^"0-9\-]++|"[^"\\]*+(?:\\[\s\S][^"\\]*+)*+")*+)'
+           r'(-?[0-9][0-9.eE+\-]*+)')
+_MARK_ESCAPED = r"\u0001"  # goes before a number that is written as a string for a while
+
+
+def json_records(body: Column) -> Column:
+    """A JSON array of objects as ``array<map<string,string>>``, with numbers as they are written.
+
+    Strings come as they are, booleans as 'true' and 'false', null as NULL, arrays and objects as compact JSON text.
+    Spark's JSON reader would write numbers anew (1.50 as 1.5), so it gets them as marked strings, whose marks go again.
+    """
+    marked = F.regexp_replace(body, F.lit(_NUMBER), F.lit(f'$1"\\{_MARK_ESCAPED}$2"'))
+
+    def unmarked(value: Column) -> Column:
+        inside = F.regexp_replace(value, F.lit(r'"\\u0001(-?[0-9][0-9.eE+\-]*)"'), F.lit("$1"))
+        return (F.when(value.startswith("\x01") & value.rlike(r"^\x01-?[0-9][0-9.eE+\-]*$"), F.substr(value, F.lit(2)))
+                .when(value.contains(_MARK_ESCAPED), inside).otherwise(value))
+
+    return F.transform(F.from_json(marked, "array<map<string,string>>"), lambda r: F.transform_values(r, lambda _, v: unmarked(v)))

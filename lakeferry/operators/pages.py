@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.csv_text import csv_records
+from lakeferry.functions.json import json_records
 from lakeferry.functions.ranking import latest_by
 from lakeferry.functions.time import hour_start
 
@@ -75,7 +76,8 @@ def page_records(accepted: DataFrame) -> DataFrame:
     """Add ``recs``, the decoded records of each accepted page (array<map<string,string>>).
 
     JSON values: strings as they are, booleans as 'true'/'false', JSON null as
-    NULL and nested values as compact JSON text; absent keys stay absent.
+    NULL, numbers as written and nested values as compact JSON text; absent
+    keys stay absent.
     CSV values: empty fields are NULL; header names bind values, and a name
     repeated in the header keeps its first column. Decoding stays on the page's
     own row, so nothing is shuffled.
@@ -85,7 +87,7 @@ def page_records(accepted: DataFrame) -> DataFrame:
         "transform(slice(_csv, 2, greatest(size(_csv) - 1, 0)), rec -> "
         "map_from_arrays(array_distinct(_csv[0]), transform(array_distinct(_csv[0]), "
         "h -> nullif(try_element_at(rec, CAST(nullif(array_position(_csv[0], h), 0) AS INT)), ''))))")
-    recs_json = F.from_json("body", "array<map<string,string>>")
+    recs_json = json_records(F.col("body"))
     return (accepted.withColumn("_csv", csv)
             .withColumn("recs", F.when(F.col("format") == "json", recs_json)
                         .when(F.col("format") == "csv", recs_csv))

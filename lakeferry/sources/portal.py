@@ -47,7 +47,7 @@ def _compact(value) -> str:
     if isinstance(value, _Num):
         return str(value)
     if isinstance(value, dict):
-        return "{" + ",".join(json.dumps(k) + ":" + _compact(v) for k, v in value.items()) + "}"
+        return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _compact(v) for k, v in value.items()) + "}"
     if isinstance(value, list):
         return "[" + ",".join(_compact(v) for v in value) + "]"
     return json.dumps(value, ensure_ascii=False)

@@ -6,7 +6,9 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from lakeferry.functions.json import json_records
 from lakeferry.operators import pages as pg
 
 SCHEMA = ("page_id bigint, request_id bigint, domain string, dataset_id string, page_offset bigint, "
@@ -110,3 +112,14 @@ def test_resume_matches_brute_force(spark):
     got = {r["request_id"]: (r["next_offset"], r["complete"])
            for r in pg.resume_requests(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == expected
+
+
+def test_numbers_stay_as_written(spark):
+    # Records made up for the test: numbers of all forms, also nested, beside strings that look like them.
+    body = ('[{"a":1.50,"b":1e3,"c":-0.12345678901234567890,"d":"2.50, -7","e":"say \\"3.0\\" \\\\","f":null,"g":true},'
+            ' {"p":{"type":"Point","coordinates":[-87.10, 41e0]},"é":12345678901234567890123,"x":[],"t":"\\u00015 and 6"}, {}]')
+    rows = spark.createDataFrame([(body,), ("[]",), (None,)], "body string").select(json_records(F.col("body"))).collect()
+    assert rows[0][0] == [
+        {"a": "1.50", "b": "1e3", "c": "-0.12345678901234567890", "d": "2.50, -7", "e": 'say "3.0" \\', "f": None, "g": "true"},
+        {"p": '{"type":"Point","coordinates":[-87.10,41e0]}', "é": "12345678901234567890123", "x": "[]", "t": "\x015 and 6"}, {}]
+    assert rows[1][0] == [] and rows[2][0] is None
