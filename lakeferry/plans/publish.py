@@ -3,9 +3,9 @@
 A dataset is published only after every staged value has passed the strict
 cast to its column's type; a dataset with a failing value is reported as
 ``cast_error`` and its existing table is left as it is. The write replaces the
-table in full (rows missing from the new copy disappear), caps the rows per
-Parquet row group, and registers the table with the dataset's name as its
-comment.
+table in full (rows missing from the new copy disappear) by a new version (see
+``versions``), caps the rows per Parquet row group, and registers the table with
+the dataset's name as its comment.
 """
 
 from __future__ import annotations
@@ -19,7 +19,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lakeferry.functions import paths
 from lakeferry.functions.json import sql_literal
-from lakeferry.functions.strict_cast import cast_text, fails
+from lakeferry.functions.strict_cast import cast_text
+from lakeferry.plans import versions
+from lakeferry.sources.files import open_store
 
 DEFAULT_MAX_ROWS_PER_GROUP = 100_000
 
@@ -29,69 +31,37 @@ def typed_from_text(text: DataFrame, schema: Sequence[tuple[str, str]]) -> DataF
     return text.select(*[cast_text(F.col(paths.quote_identifier(n)), t).alias(n) for n, t in schema])
 
 
-def count_cast_failures(text: DataFrame, schema: Sequence[tuple[str, str]]) -> int:
-    """Number of non-empty values that do not convert to their column's type."""
-    checks = [F.count(F.when(fails(paths.quote_identifier(n), f"'{t}'"), True)) for n, t in schema
-              if t != "STRING"]
-    if not checks:
-        return 0
-    total = checks[0]
-    for c in checks[1:]:
-        total = total + c
-    return int(text.agg(total.alias("n")).first()["n"])
-
-
 def publish_table(df: DataFrame, table_dir: str, table_name: str | None = None,
                   comment: str | None = None, max_rows_per_group: int = DEFAULT_MAX_ROWS_PER_GROUP,
-                  partition_by: Sequence[str] = (), fmt: str = "parquet") -> int:
+                  partition_by: Sequence[str] = ()) -> int:
     """Replace the table at ``table_dir`` with ``df``; return the rows written.
 
     The row count is observed during the write, not by a second pass. When
-    ``table_name`` is given the table is (re)registered in the session catalog
-    at that location with ``comment``.
+    ``table_name`` is given, readers find the new rows under that name in the
+    session catalog, with ``comment``.
 
-    The rows go to a new folder beside the table, which takes the table's place
-    only once they are all written: a failed write leaves the old table as it is.
-    The replaced copy stays beside it as ``{table_dir}.old-{run}``.
+    The rows go to a new folder, which becomes the table's current version once
+    they are all written: a failed write leaves the old table as it is.
     """
-    run = uuid.uuid4().hex[:12]
     obs = Observation("published")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if partition_by:
         observed = observed.repartition(*partition_by)
-    writer = (observed.write.mode("overwrite").format(fmt)
-              .option("parquet.block.row.count.limit", str(max_rows_per_group)))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(f"{table_dir}.run-{run}")
-    put_in_place(df.sparkSession, f"{table_dir}.run-{run}", table_dir, f"{table_dir}.old-{run}")
+    folder = f"{table_dir}/data-{uuid.uuid4().hex[:12]}"
+    (observed.write.partitionBy(*partition_by)
+     .option("parquet.block.row.count.limit", str(max_rows_per_group)).parquet(folder))
     rows = int(obs.get.get("rows", 0))
+    versions.commit(df.sparkSession, table_dir, folder, rows, df.schema)
     if table_name:
-        register_table(df.sparkSession, table_name, table_dir, comment, fmt)
+        register_table(df.sparkSession, table_name, folder, comment)
     return rows
 
 
-def put_in_place(spark: SparkSession, new: str, target: str, aside: str) -> None:
-    """Rename ``new`` to ``target``; what is there now is renamed to ``aside`` first."""
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    files = path(target).getFileSystem(spark._jsc.hadoopConfiguration())
-    replaced = files.exists(path(target))
-    if replaced and not files.rename(path(target), path(aside)):
-        raise OSError(f"cannot move {target} aside")
-    if not files.rename(path(new), path(target)):
-        if replaced:
-            files.rename(path(aside), path(target))
-        raise OSError(f"cannot move {new} to {target}")
-    spark.catalog.refreshByPath(target)
-
-
-def register_table(spark: SparkSession, table_name: str, table_dir: str, comment: str | None,
-                   fmt: str = "parquet") -> None:
-    """Point a catalog table at a published location, with a comment."""
-    ident = paths.quote_identifier(table_name)
-    spark.sql(f"DROP TABLE IF EXISTS {ident}")
+def register_table(spark: SparkSession, table_name: str, folder: str, comment: str | None) -> None:
+    """Let a catalog name show the rows in ``folder``, in one step for those who read it."""
     comment_sql = f" COMMENT {sql_literal(comment)}" if comment is not None else ""
-    spark.sql(f"CREATE TABLE {ident} USING {fmt} LOCATION {sql_literal(table_dir)}{comment_sql}")
+    spark.sql(f"CREATE OR REPLACE VIEW {paths.quote_identifier(table_name)}{comment_sql} "
+              f"AS SELECT * FROM parquet.{paths.quote_identifier(folder)}")
 
 
 def create_empty_table(spark: SparkSession, ddl: str, table_dir: str, table_name: str | None = None,
@@ -101,14 +71,13 @@ def create_empty_table(spark: SparkSession, ddl: str, table_dir: str, table_name
     publish_table(empty, table_dir, table_name, comment)
 
 
-def table_manifest(spark: SparkSession, table_dir: str, fmt: str = "parquet",
-                   partition_columns: Sequence[str] = ()) -> DataFrame:
+def table_manifest(spark: SparkSession, table_dir: str, partition_columns: Sequence[str] = ()) -> DataFrame:
     """The data files of a published table with their row counts.
 
     Uses the ``_metadata`` file column, so only partition values (never data
     columns) are read.
     """
-    df = spark.read.format(fmt).load(table_dir)
+    df = versions.read(spark, table_dir)
     return df.groupBy(F.col("_metadata.file_path").alias("file_path"),
                       F.col("_metadata.file_size").alias("file_size"), *partition_columns).agg(
         F.count(F.lit(1)).alias("row_count"))
@@ -121,12 +90,11 @@ _ROW_GROUPS = StructType([StructField("file_path", StringType()), StructField("r
 def _footer_row_groups(batches):
     import pandas as pd
     import pyarrow.parquet as pq
-    from pyarrow import fs as pafs
 
     for pdf in batches:
         out = []
         for path in pdf["file_path"]:
-            filesystem, inner = pafs.FileSystem.from_uri(path)
+            filesystem, inner = open_store(path)
             with filesystem.open_input_file(inner) as handle:
                 meta = pq.ParquetFile(handle).metadata
                 for i in range(meta.num_row_groups):
@@ -140,6 +108,6 @@ def row_group_layout(spark: SparkSession, table_dir: str) -> DataFrame:
     Footers are read by Spark tasks, one group of files per task; only file
     names are listed on the driver.
     """
-    files = spark.read.parquet(table_dir).inputFiles()
+    files = versions.read(spark, table_dir).inputFiles()
     listing = spark.createDataFrame([(f,) for f in sorted(files)], "file_path string")
     return listing.mapInPandas(_footer_row_groups, _ROW_GROUPS)

@@ -16,6 +16,7 @@ from lakeferry.plans import copy as cp
 from lakeferry.plans import publish as pub
 from lakeferry.plans import stage as stage_plan
 from lakeferry.plans import tables as tbl
+from lakeferry.plans import versions
 from lakeferry.sources.tables import CrawlTables
 
 
@@ -86,7 +87,7 @@ def test_failed_publish_keeps_old_table(spark, scratch):
     assert first["status"] == "published"
     second = stage(["4", "1.5"], "two")
     assert second["status"] == "cast_error"
-    kept = sorted(r["n"] for r in spark.read.parquet(first["table_dir"]).collect())
+    kept = sorted(r["n"] for r in versions.read(spark, first["table_dir"]).collect())
     assert kept == [1, 2, 3]
     comment = spark.sql("DESCRIBE TABLE EXTENDED tabl_0001").where("col_name = 'Comment'").first()
     assert comment["data_type"] == "T"
