@@ -284,6 +284,13 @@ def ingest_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
                                   run_time=DEFAULT_RUN_TIME)
 
 
+def publish_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish every complete crawl of every dataset as a version of its table; one row per version."""
+    from lakeferry.plans import ingest, typed_tables
+    t = _t(spark, base_dir)
+    return typed_tables.publish_versions(spark, t.portal_pages, t.dataset_descriptors, ingest.fresh_lake(spark))
+
+
 def published_table_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish each dataset's latest complete crawl and query the largest table with SQL."""
     from lakeferry.plans import ingest

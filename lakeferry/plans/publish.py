@@ -11,9 +11,9 @@ the dataset's name as its comment.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -26,11 +26,6 @@ from lakeferry.sources.files import open_store
 DEFAULT_MAX_ROWS_PER_GROUP = 100_000
 
 
-def typed_from_text(text: DataFrame, schema: Sequence[tuple[str, str]]) -> DataFrame:
-    """Cast text columns to their storage types, in schema order."""
-    return text.select(*[cast_text(F.col(paths.quote_identifier(n)), t).alias(n) for n, t in schema])
-
-
 def publish_table(df: DataFrame, table_dir: str, table_name: str | None = None,
                   comment: str | None = None, max_rows_per_group: int = DEFAULT_MAX_ROWS_PER_GROUP,
                   partition_by: Sequence[str] = ()) -> int:
@@ -57,6 +52,33 @@ def publish_table(df: DataFrame, table_dir: str, table_name: str | None = None,
     return rows
 
 
+def free_name(name: str, taken: Iterable[str]) -> str:
+    """``name``, with underscores added until no column has it."""
+    taken = {other.lower() for other in taken}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def write_tables(rows: DataFrame, columns: Sequence[tuple[str, str]], values: Sequence[Column], keys: dict[str, Column],
+                 folder: str, max_rows_per_group: int = DEFAULT_MAX_ROWS_PER_GROUP) -> list[str]:
+    """Write the rows of many tables with the same columns by one job, in one folder for each value of ``keys``.
+
+    ``values`` are the texts of ``columns``, which are cast to their types. Returns the names that the keys have in the
+    folders' names; they differ from those given where a column has one already.
+    """
+    names = [name for name, _ in columns]
+    folders = [free_name(key, names) for key in keys]
+    (rows.select(*[cast_text(value, kind).alias(name) for value, (name, kind) in zip(values, columns, strict=True)],
+                 *[key.alias(name) for name, key in zip(folders, keys.values(), strict=True)])
+     .write.partitionBy(*folders).option("parquet.block.row.count.limit", str(max_rows_per_group)).parquet(folder))
+    return folders
+
+
+def table_schema(columns: Sequence[tuple[str, str]]) -> StructType:
+    return StructType.fromDDL(", ".join(f"{paths.quote_identifier(name)} {kind}" for name, kind in columns))
+
+
 def register_table(spark: SparkSession, table_name: str, folder: str, comment: str | None) -> None:
     """Let a catalog name show the rows in ``folder``, in one step for those who read it."""
     comment_sql = f" COMMENT {sql_literal(comment)}" if comment is not None else ""
