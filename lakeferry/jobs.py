@@ -421,3 +421,12 @@ def stream_crawl_progress(spark: SparkSession, base_dir: str) -> DataFrame:
     out, ck = _stream_dirs(spark, "stream-progress")
     sj.run_crawl_progress(sj.table_stream(spark, base_dir, "portal_pages"), out, ck)
     return sj.progress_view(spark, out)
+
+
+def stream_publish_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tables published from the page stream whenever a crawl is complete; one row per dataset."""
+    from lakeferry.streaming import jobs as sj
+    from lakeferry.streaming import publish
+    lake, ck = _stream_dirs(spark, "stream-publish")
+    publish.run_publish_datasets(sj.table_stream(spark, base_dir, "portal_pages"), _t(spark, base_dir).dataset_descriptors, lake, ck)
+    return publish.published_view(spark, lake)

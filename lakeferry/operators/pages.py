@@ -120,6 +120,11 @@ def request_page_stats(pages: DataFrame) -> DataFrame:
     failed_fetches, repeated_deliveries, gaps, short_pages, has_end, complete,
     first_fetch_at, last_fetch_at, min_empty_offset, max_nonempty_offset.
     """
+    return page_stats(pages, accepted_counts(pages))
+
+
+def page_stats(pages: DataFrame, accepted: DataFrame) -> DataFrame:
+    """``request_page_stats`` from responses and, without bodies, those that count (see ``accepted_counts``)."""
     deliveries = distinct_pages(pages.select("page_id", "request_id", "domain", "dataset_id",
                                              "page_limit", "http_status"))
     basic = deliveries.groupBy("request_id").agg(
@@ -128,7 +133,7 @@ def request_page_stats(pages: DataFrame) -> DataFrame:
         F.sum(F.col("copies") - 1).alias("repeated_deliveries"),
         F.count(F.when(F.col("http_status") != 200, True)).alias("failed_fetches"),
     )
-    acc = accepted_counts(pages).select("request_id", "page_offset", "page_limit", "fetched_at", "n_rows")
+    acc = accepted.select("request_id", "page_offset", "page_limit", "fetched_at", "n_rows")
     nonempty = F.col("n_rows") > 0
     stats = acc.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("pages"),
@@ -172,8 +177,12 @@ def chosen_requests(pages: DataFrame) -> DataFrame:
     The latest complete request has the greatest last accepted fetched_at, ties
     going to the greatest request_id.
     """
-    done = request_page_stats(pages).where("complete").select(
-        "domain", "dataset_id", "request_id", "data_rows", "last_fetch_at")
+    return latest_complete(request_page_stats(pages))
+
+
+def latest_complete(stats: DataFrame) -> DataFrame:
+    """``chosen_requests`` from the page statistics of requests."""
+    done = stats.where("complete").select("domain", "dataset_id", "request_id", "data_rows", "last_fetch_at")
     latest = latest_by(done, ["domain", "dataset_id"], ["last_fetch_at", "request_id"], ["data_rows"])
     return latest.select("domain", "dataset_id", "request_id",
                          F.col("data_rows").alias("row_count"), F.col("last_fetch_at").alias("crawled_at"))

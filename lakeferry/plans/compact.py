@@ -44,8 +44,7 @@ def compact_table(spark: SparkSession, table_dir: str, min_rows_per_group: int =
     and at most that one. The rows stay the same, repeated ones included; readers see the old files until all new ones are
     written.
     """
-    table = versions.read(spark, table_dir)
-    current = versions.history(spark, table_dir)[-1]
+    table, current = versions.read(spark, table_dir), versions.latest(spark, table_dir)
     if not current.rows:
         return
     size = rows_per_group(current.rows, min_rows_per_group, max_rows_per_group)

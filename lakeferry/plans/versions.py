@@ -66,6 +66,12 @@ def history(spark: SparkSession, table_dir: str) -> list[Version]:
     return [files.read(number) for number in files.numbers()]
 
 
+def latest(spark: SparkSession, table_dir: str) -> Version | None:
+    """The current version of a table; None for one that was never published."""
+    files = _Files(spark, table_dir)
+    return next((files.read(number) for number in reversed(files.numbers())), None)
+
+
 def commit(spark: SparkSession, table_dir: str, folder: str, rows: int, schema: StructType, label: str = "") -> Version:
     """Make the rows written to ``folder`` the table's current version."""
     files = _Files(spark, table_dir)

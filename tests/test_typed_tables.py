@@ -6,9 +6,11 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeferry.plans import typed_tables, versions
 from lakeferry.plans.copy import local_table_dir
+from lakeferry.streaming import publish
 
 NUMBER = {"top": [{"item": "1", "count": 1}]}
 COLUMNS = [{"fieldName": "n", "dataTypeName": "number", "cachedContents": NUMBER}, {"fieldName": "request", "dataTypeName": "text"}]
@@ -46,3 +48,27 @@ def test_versions_follow_complete_sound_crawls(spark, log, scratch):
     assert versions.read(spark, table).dtypes == [("n", "bigint"), ("request", "string")]
     assert [tuple(row) for row in versions.read(spark, table).collect()] == [(7, "a, b")]
     assert versions.read(spark, local_table_dir(scratch, "p.example", "bbbb-0002")).columns == ["n", "request"]
+
+
+def test_stream_publishes_complete_crawls(spark, log, scratch):
+    pages, descriptors = log
+    landing, lake, checkpoint = f"{scratch}/landing", f"{scratch}/lake", f"{scratch}/checkpoint"
+
+    def run():
+        stream = spark.readStream.schema(pages.schema).option("maxFilesPerTrigger", "1").parquet(landing)
+        publish.run_publish_datasets(stream, descriptors, lake, checkpoint)
+        return sorted(tuple(row)[1:] for row in publish.published_view(spark, lake).collect())
+
+    # Pages land out of order; the first crawl of a is complete only with the last file of the first run.
+    for ids in ([3, 1], [9], [2, 1]):
+        pages.where(F.col("page_id").isin(ids)).coalesce(1).write.mode("append").parquet(landing)
+    table = local_table_dir(lake, "p.example", "aaaa-0001")
+    assert run() == [("aaaa-0001", 1, "published", 3), ("bbbb-0002", 5, "published", 0)]
+    assert versions.read(spark, table).count() == 3
+    # A later crawl has a value of the wrong type: the old table stays.
+    pages.where("request_id = 2").coalesce(1).write.mode("append").parquet(landing)
+    assert run()[0] == ("aaaa-0001", 2, "cast_error", None) and versions.read(spark, table).count() == 3
+    pages.where("request_id > 2").coalesce(1).write.mode("append").parquet(landing)
+    assert run() == [("aaaa-0001", 3, "published", 1), ("bbbb-0002", 5, "published", 0)]
+    assert [version.rows for version in versions.history(spark, table)] == [3, 1]
+    assert [version.rows for version in versions.history(spark, local_table_dir(lake, "p.example", "bbbb-0002"))] == [0]
