@@ -291,6 +291,13 @@ def publish_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     return typed_tables.publish_versions(spark, t.portal_pages, t.dataset_descriptors, ingest.fresh_lake(spark))
 
 
+def combined_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish datasets with the same columns, from all portals, as one table; one row per table."""
+    from lakeferry.plans import combined, ingest
+    t = _t(spark, base_dir)
+    return combined.combined_tables(spark, t.portal_pages, t.dataset_descriptors, ingest.fresh_lake(spark))
+
+
 def published_table_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish each dataset's latest complete crawl and query the largest table with SQL."""
     from lakeferry.plans import ingest

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
 
 import pytest
 from pyspark.sql import functions as F
 
-from lakeferry.plans import typed_tables, versions
+from lakeferry.plans import combined, typed_tables, versions
 from lakeferry.plans.copy import local_table_dir
 from lakeferry.streaming import publish
 
@@ -72,3 +73,25 @@ def test_stream_publishes_complete_crawls(spark, log, scratch):
     assert run() == [("aaaa-0001", 3, "published", 1), ("bbbb-0002", 5, "published", 0)]
     assert [version.rows for version in versions.history(spark, table)] == [3, 1]
     assert [version.rows for version in versions.history(spark, local_table_dir(lake, "p.example", "bbbb-0002"))] == [0]
+
+
+def test_common_types():
+    found = combined.common_columns([(("b", "BIGINT"), ("ä", "STRING"), ("a", "BOOLEAN")), (("a", "BIGINT"), ("b", "DOUBLE"), ("ä", "STRING"))])
+    assert found == (("a", "STRING"), ("b", "DOUBLE"), ("ä", "STRING"))
+
+
+def test_combined_tables_name_their_datasets(spark, log, scratch):
+    pages, descriptors = log
+    # Dataset c has a's columns, but the first holds decimals, so both are read as DOUBLE; d's values do not fit.
+    more = [("cccc-0003", 7, '[{"n":"1.5","request":"z"}]', "number"), ("dddd-0004", 8, '[{"n":"many"},{"n":"1"}]', "number")]
+    rows, documents = [], []
+    for number, (name, request, body, kind) in enumerate(more):
+        rows += [(100 + 2 * number + i, request, "q.example", name, 2 * i, 2, "json", 200, at(30), at(30), text) for i, text in enumerate([body, "[]"])]
+        columns = [COLUMNS[1], {"fieldName": "n", "dataTypeName": kind}]
+        documents.append((100 + number, "q.example", name, at(0), None, 200, json.dumps({"id": name, "name": "T", "columns": columns})))
+    found = combined.combined_tables(spark, pages.union(spark.createDataFrame(rows, pages.schema)),
+                                     descriptors.union(spark.createDataFrame(documents, descriptors.schema)), scratch)
+    assert [tuple(row) for row in found.collect()] == [("`n` DOUBLE, `request` STRING", 3, 1, 2)]
+    table, = glob.glob(f"{scratch.removeprefix('file:')}/combined/*")
+    assert sorted(map(tuple, versions.read(spark, table).collect())) == [
+        ("p.example", "aaaa-0001", 7.0, "a, b"), ("q.example", "cccc-0003", 1.5, "z")]
