@@ -2,18 +2,19 @@
 
 A portal serves a dataset in pages of ``page_size`` rows at offsets 0,
 page_size, 2*page_size, ... as a JSON array of records or as CSV text with a
-header. Spark needs its partitions up front, so the page range is planned from
-a known row count (see ``page_plan`` / ``find_dataset_end``); each task then
-fetches and decodes its own page, so pages are fetched in parallel.
+header. Spark needs its partitions up front, so the source first looks for the
+end of the dataset, with a number of requests that grows with the logarithm of
+its pages; each task then fetches and decodes its own page, so pages are
+fetched in parallel. ``start_offset`` lets a stopped read go on where it ended.
 
 Two transports:
 
 - files: ``path`` points at a folder whose files each hold one page body, in
   Spark's partition layout ``.../page_offset={n}/...`` (as written by
   ``DataFrameWriter.partitionBy("page_offset").text``);
-- http: ``domain`` and ``dataset_id`` name a live portal; ``row_count`` and
-  ``page_size`` give the page range. Each request asks for a stable order so
-  pages do not overlap. The app token is sent as a header and never logged.
+- http: ``domain`` and ``dataset_id`` name a live portal. Each request asks for
+  a stable order so pages do not overlap. The app token is sent as a header and
+  never logged.
 
 Rows come out as ``page_offset BIGINT, row_index INT, fields MAP<STRING,
 STRING>`` with the same value rules as ``decode_pages``: every record is kept,
@@ -29,14 +30,15 @@ Usage::
 from __future__ import annotations
 
 import json
-import re
 
+import pyarrow as pa
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from lakeferry.functions.csv_text import csv_reader
+from lakeferry.sources.client import HttpPortal, Portal, ask, first_empty, page_files
+from lakeferry.sources.files import open_store
 
 SCHEMA = "page_offset bigint, row_index int, fields map<string,string>"
-_OFFSET = re.compile(r"page_offset=([0-9]+)")
 
 
 class _Num(str):
@@ -87,6 +89,11 @@ def decode_csv_page(body: str) -> list[dict]:
     return out
 
 
+def page_rows(body: str, content_type: str) -> list[dict]:
+    """The records of a page body."""
+    return decode_csv_page(body) if content_type == "csv" else decode_json_page(body)
+
+
 class _Page(InputPartition):
     def __init__(self, offset: int, location: str):
         super().__init__(offset)
@@ -95,55 +102,39 @@ class _Page(InputPartition):
 
 
 class _Reader(DataSourceReader):
-    def __init__(self, options: dict):
+    def __init__(self, options: dict, portal: Portal | None = None):
         self.options = options
         self.fmt = options.get("format", "json").lower()
+        self.size = int(options.get("page_size", "1000"))
+        self.start = int(options.get("start_offset", "0"))
+        self.portal = portal or HttpPortal(options.get("app_token"), float(options.get("timeout", "60")), self.fmt)
 
     def partitions(self):
         if "path" in self.options:
-            from pyarrow import fs as pafs
-
-            filesystem, root = pafs.FileSystem.from_uri(self.options["path"])
-            infos = filesystem.get_file_info(pafs.FileSelector(root, recursive=True))
-            pages = []
-            for info in infos:
-                name = info.path.rsplit("/", 1)[-1]
-                match = _OFFSET.search(info.path)
-                if info.type == pafs.FileType.File and match and not name.startswith(("_", ".")):
-                    pages.append(_Page(int(match.group(1)), info.path))
-            return sorted(pages, key=lambda p: p.offset)
-        size = int(self.options.get("page_size", "1000"))
-        total = int(self.options["row_count"])
-        return [_Page(off, "") for off in range(0, total, size)]
+            return [_Page(offset, path) for offset, paths in page_files(self.options["path"])[1].items()
+                    for path in paths if offset >= self.start]
+        pages = first_empty(lambda page: bool(page_rows(self._fetch(self.start + page * self.size, 1), self.fmt)))
+        return [_Page(self.start + page * self.size, "") for page in range(pages)] or [_Page(self.start, "")]
 
     def _body(self, page: _Page) -> str:
         if "path" in self.options:
-            from pyarrow import fs as pafs
-
-            filesystem, _ = pafs.FileSystem.from_uri(self.options["path"])
-            with filesystem.open_input_stream(page.location) as stream:
+            store, _ = open_store(self.options["path"])
+            with store.open_input_stream(page.location) as stream:
                 return stream.read().decode("utf-8")
-        return self._fetch(page.offset)
-
-    def _fetch(self, offset: int) -> str:
-        import urllib.request
-
-        domain, dataset_id = self.options["domain"], self.options["dataset_id"]
-        size = int(self.options.get("page_size", "1000"))
-        url = (f"https://{domain}/resource/{dataset_id}.{self.fmt}"
-               f"?$limit={size}&$offset={offset}&$order=:id")
-        req = urllib.request.Request(url)
-        if self.options.get("app_token"):
-            req.add_header("X-App-Token", self.options["app_token"])
-        timeout = float(self.options.get("timeout", "60"))
-        with urllib.request.urlopen(req, timeout=timeout) as resp:
-            return resp.read().decode("utf-8")
+        return self._fetch(page.offset, self.size)
+
+    def _fetch(self, offset: int, limit: int) -> str:
+        answer = ask(lambda: self.portal.page(self.options["domain"], self.options["dataset_id"], offset, limit))
+        if answer.status != 200:
+            raise ConnectionError(f"{self.options['domain']} answered {answer.status} for rows from {offset} on")
+        return answer.body
 
     def read(self, partition: _Page):
-        body = self._body(partition)
-        rows = decode_csv_page(body) if self.fmt == "csv" else decode_json_page(body)
-        for i, fields in enumerate(rows):
-            yield (partition.offset, i, fields)
+        rows = page_rows(self._body(partition), self.fmt)
+        yield pa.record_batch([
+            pa.array([partition.offset] * len(rows), pa.int64()), pa.array(range(len(rows)), pa.int32()),
+            pa.array([list(fields.items()) for fields in rows], pa.map_(pa.string(), pa.string())),
+        ], ["page_offset", "row_index", "fields"])
 
 
 class PortalPagesSource(DataSource):
