@@ -5,15 +5,17 @@ the n-gram is added once for each level j from 0 on with ``STEP`` to the power j
 the filter says no gives the count back to within a factor of ``STEP``. Level 0 holds every n-gram that was seen.
 
 A text's score is the sum over its words, and its end, of the logarithm of an interpolated probability: how often
-the word followed the one before, mixed with how often it occurs at all.
+the word followed the one before, mixed with how often it occurs at all. Rounded counts are never more than the true ones,
+so the chances of all next words add up to at most 1, but for n-grams that the filter takes for others.
 
-The filter grows with the training texts. While it is small, every worker holds it; a larger one stays in
-segments, and the n-grams of the texts are sent to the segments that know them. Both ways give the same scores.
+The filter grows with the training texts, so it lies in segments of fixed size that no machine holds together. Texts are
+scored in blocks of a few megabytes. A block asks each segment once for the n-grams it may know, 4 bytes for each one, and
+gets a byte back. The most frequent words and pairs, which every block would ask for, are known to all workers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,18 +28,24 @@ from lakeferry.llm.storage import stored
 from lakeferry.llm.word_hashes import BASE, END, NEXT, Hasher, mixed
 
 STEP = 1.5
-FILTER_BYTES = 1 << 28  # of a filter that every worker holds
-BITS_PER_WORD = 8  # of a training text
-PART_BYTES = 1 << 23  # of texts that are scored together when the filter stays in segments
-FREQUENT = 1 << 19  # words whose exact counts every worker holds
+BITS_PER_WORD = 12  # of a training text
+BLOCK_BYTES = 1 << 23  # of texts that are scored together
+FREQUENT = 1 << 18  # words, and pairs, whose exact counts every worker holds
+OFTEN = 256  # times that a pair must occur to be among them
 PAIR_WEIGHT = 0.2
+KINDS = ("words", "pairs")
+# What a number of levels says about a count: the least and the most that reaches so many.
+LEAST = np.ceil(STEP ** np.arange(-1.0, 120))
+LEAST[0] = 0
+MOST = np.maximum(np.append(LEAST[1:], np.inf) - 1, LEAST)
 
 
 @dataclass
 class Model:
-    """Exact word counts as a table, and the filter with quantised counts of words and pairs."""
+    """Exact counts of words and of frequent pairs, and the filter with quantised counts of all words and pairs."""
 
-    words: DataFrame  # word (hash), count
+    words: DataFrame  # ngram (hash), count
+    pairs: DataFrame  # ngram (segment and the hash's upper half), count
     total: int
     distinct: int
     filter: DataFrame  # segment, bits
@@ -61,147 +69,172 @@ def pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mixed(before * np.uint64(BASE) + word * np.uint64(NEXT) + np.uint64(1))
 
 
-def level(item: np.ndarray, number: int) -> np.ndarray:
-    return mixed(item + np.uint64(number * BASE & (1 << 64) - 1))
+def upper(ngrams: np.ndarray) -> np.ndarray:
+    """The half of a hash that tells n-grams of a segment apart."""
+    return (ngrams >> np.uint64(32)).astype("<u4")
 
 
-def count_ngrams(docs: DataFrame) -> DataFrame:
-    """Counts of words and pairs, added up within each batch: ``ngram``, ``words`` (1 or 2), ``count``."""
+def level(halves: np.ndarray, kind: int, number: int) -> np.ndarray:
+    return mixed(halves.astype(np.uint64) + np.uint64((number * 2 + kind + 1 << 32) * BASE & (1 << 64) - 1))
+
+
+def by_segment(found: dict[str, tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
+    """One row for each segment, with the bytes of each column's values there. ``found`` gives segments, sorted, and values."""
+    present = np.unique(np.concatenate([segments for segments, _ in found.values()]))
+    columns = {"segment": present.astype(np.int32)}
+    for name, (segments, values) in found.items():
+        starts, ends = (np.searchsorted(segments, present, side).tolist() for side in ("left", "right"))
+        columns[name] = [values[start:end].tobytes() for start, end in zip(starts, ends, strict=True)]
+    return pd.DataFrame(columns)
+
+
+def count_ngrams(docs: DataFrame, segments: int) -> DataFrame:
+    """Counts of words and pairs, added up within each batch and gathered by segment."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = Hasher(lower=True)
         for batch in batches:
-            groups = list(tokens(list(batch.iloc[:, 0]), hasher))
-            for words, place in ((1, 1), (2, 2)):
-                ngrams, counts = np.unique(np.concatenate([group[place] for group in groups]), return_counts=True)
-                yield pd.DataFrame({"ngram": ngrams.view(np.int64), "words": words, "count": counts})
+            groups, found = list(tokens(list(batch.iloc[:, 0]), hasher)), {}
+            for kind, name in enumerate(KINDS):
+                ngrams, counts = np.unique(np.concatenate([group[kind + 1] for group in groups]), return_counts=True)
+                homes = ngrams % np.uint64(segments)
+                order = np.argsort(homes, kind="stable")
+                found[name] = homes[order], upper(ngrams)[order] if kind else ngrams[order]
+                found[f"{name}_counts"] = homes[order], counts[order].astype("<u4")
+            yield by_segment(found)
 
     return docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
-        count, "ngram long, words int, count long")
+        count, "segment int, words binary, words_counts binary, pairs binary, pairs_counts binary")
 
 
 def train(docs: DataFrame) -> Model:
     """Count every text of ``docs`` and build the filter."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    guess = size // 5 + 1  # words, rather too many
-    segments = bloom.segments_for(BITS_PER_WORD * guess, BITS_PER_WORD * guess)
-
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # The rows of a segment come together, sorted; a segment's n-grams are few by its size.
-        for group in whole_segments(batches):
-            for words in (1, 2):
-                part = group[group["words"] == words]
-                ngrams, place = np.unique(part["ngram"].to_numpy(), return_inverse=True)
-                counts = np.bincount(place, part["count"].to_numpy(), len(ngrams)).astype(np.int64)
-                if words == 1:
-                    yield pd.DataFrame({"word": ngrams, "count": counts, "segment": None, "bits": None})
-                held = [] if words == 1 else held
-                held += levels(ngrams.view(np.uint64), counts)
-            homes = group["segment"].iloc[0]
-            yield pd.DataFrame({"word": None, "count": None, "segment": [homes],
-                                "bits": [bloom.segment_bits(np.concatenate([*held, np.zeros(0, np.uint64)]))]})
-
-    home = F.pmod(F.col("ngram"), F.lit(segments)).cast("int")
-    parts = count_ngrams(docs).withColumn("segment", home).repartition("segment").sortWithinPartitions("segment")
-    found = stored(parts.mapInPandas(add_up, "word long, count long, segment int, bits binary"), "ngrams")
-    words = found.where("word is not null").select("word", "count")
+    segments = (BITS_PER_WORD * (size // 5 + 1) >> bloom.SEGMENT) + 1  # a word takes 5 bytes or more
+
+    def fill(group: pd.DataFrame) -> pd.DataFrame:
+        segment, items, rows = int(group["segment"].iloc[0]), [], []
+        for kind, name in enumerate(KINDS):
+            ngrams, place = np.unique(np.frombuffer(b"".join(group[name]), "<u4" if kind else "<u8"), return_inverse=True)
+            counts = np.bincount(place, np.frombuffer(b"".join(group[f"{name}_counts"]), "<u4"), len(ngrams)).astype(np.int64)
+            items += levels(ngrams if kind else upper(ngrams), kind, counts)
+            kept = counts >= OFTEN if kind else np.ones(len(ngrams), bool)
+            keys = pair_keys(segment, ngrams) if kind else ngrams
+            rows.append(pd.DataFrame({"kind": name, "ngram": keys[kept].view(np.int64), "count": counts[kept], "segment": segment, "bits": None}))
+        rows.append(pd.DataFrame({"kind": ["bits"], "ngram": 0, "count": 0, "segment": segment, "bits": [bloom.segment_bits(np.concatenate(items))]}))
+        return pd.concat([part for part in rows if len(part)])
+
+    found = stored(count_ngrams(docs, segments).groupBy("segment").applyInPandas(
+        fill, "kind string, ngram long, count long, segment int, bits binary"), "ngrams")
+    words, pairs = (found.where(F.col("kind") == name).select("ngram", "count") for name in KINDS)
     total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    return Model(words, total, distinct, found.where("bits is not null").select("segment", "bits"), segments)
+    return Model(words, pairs, total, distinct, found.where("kind = 'bits'").select("segment", "bits"), segments)
 
 
-def whole_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    kept = []
-    for batch in batches:
-        for segment, group in batch.groupby("segment", sort=True):
-            if kept and kept[0]["segment"].iloc[0] != segment:
-                yield pd.concat(kept)
-                kept = []
-            kept.append(group)
-    if kept:
-        yield pd.concat(kept)
+def pair_keys(segments: np.ndarray | int, halves: np.ndarray) -> np.ndarray:
+    return (np.uint64(segments) << np.uint64(32)) + halves.astype(np.uint64)
 
 
-def levels(ngrams: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+def levels(halves: np.ndarray, kind: int, counts: np.ndarray) -> list[np.ndarray]:
     """The items to add for n-grams with these counts."""
-    found, number = [], 0
-    while len(ngrams):
-        found.append(level(ngrams, number))
-        reach = counts >= STEP ** (number + 1)
-        ngrams, counts, number = ngrams[reach], counts[reach], number + 1
+    found = [np.zeros(0, np.uint64)]
+    while len(halves):
+        found.append(level(halves, kind, len(found)))
+        reach = counts >= STEP ** (len(found) - 1)
+        halves, counts = halves[reach], counts[reach]
     return found
 
 
-def look_up(held: bloom.Filter, ngrams: np.ndarray, homes: np.ndarray | None = None) -> np.ndarray:
-    """The counts of n-grams as the filter knows them; 0 for those it does not hold."""
-    counts, asked, number = np.zeros(len(ngrams)), np.arange(len(ngrams)), 0
-    if homes is None:
-        homes = (ngrams.view(np.int64) % len(held.bits)).astype(np.int64)
+def look_up(held: bloom.Filter, halves: np.ndarray, kind: int) -> np.ndarray:
+    """How many levels of each n-gram a segment's filter holds; 0 for those it does not know."""
+    found, asked = np.zeros(len(halves), np.uint8), np.arange(len(halves))
     while len(asked):
-        asked = asked[held.holds(level(ngrams[asked], number), homes[asked])]
-        # The middle of the whole numbers that reach this level and not the next.
-        counts[asked] = (np.ceil(STEP ** number) + np.ceil(STEP ** (number + 1)) - 1) / 2
-        number += 1
-    return counts
+        number = int(found[asked[0]]) + 1
+        asked = asked[held.holds(level(halves[asked], kind, number), np.zeros(len(asked), np.int64))]
+        found[asked] = number
+    return found
 
 
-def score(docs: DataFrame, model: Model, most_bytes: int = FILTER_BYTES) -> DataFrame:
+class Block:
+    """The tokens of a block of texts, and what the filter must be asked to score them."""
+
+    def __init__(self, texts: pd.Series, frequent: list[tuple[np.ndarray, np.ndarray]], segments: int):
+        groups = list(tokens(list(texts), Hasher(lower=True)))
+        self.text, *ngrams = (np.concatenate([group[i] for group in groups]) for i in range(3))
+        self.unique, self.place, self.exact, self.asked, self.questions = [], [], [], [], {}
+        for kind, (name, (keys, counts)) in enumerate(zip(KINDS, frequent, strict=True)):
+            unique, place = np.unique(ngrams[kind], return_inverse=True)
+            homes = unique % np.uint64(segments)
+            names = pair_keys(0, upper(unique)) + (homes << np.uint64(32)) if kind else unique
+            at = np.minimum(np.searchsorted(keys, names), max(0, len(keys) - 1))
+            sure = keys[at] == names if len(keys) else np.zeros(len(names), bool)
+            rare = np.flatnonzero(~sure)
+            rare = rare[np.argsort(homes[rare], kind="stable")]
+            self.unique.append(unique)
+            self.place.append(place)
+            self.exact.append(np.where(sure, counts[at] if len(keys) else 0, 0).astype(float))
+            self.asked.append(rare)
+            self.questions[name] = homes[rare], upper(unique[rare])
+
+
+def score(docs: DataFrame, model: Model) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     ``score`` is the model's log10 probability of the text and its end. ``base_score`` is that of single words with
     exact counts and one added to each; ``n_known`` counts the tokens that training has seen. A null text is empty:
-    its only token is its end. Repeated rows score alike. Without training texts every token is unknown. Workers hold a
-    filter of up to ``most_bytes`` whole.
+    its only token is its end. Repeated rows score alike. Without training texts every token is unknown.
     """
-    often = frequent(model.words)
-    space = float(model.total + model.distinct + 1)
-    whole = model.segments << (bloom.SEGMENT - 3) <= most_bytes
-    held = bloom.assemble(model.filter.collect(), model.segments) if whole else None
-    sent = docs.sparkSession.sparkContext.broadcast((often["word"].to_numpy().view(np.uint64), often["count"].to_numpy(), held))
-
-    def measure(batches: Iterator[pd.DataFrame], known: Callable[[np.ndarray], np.ndarray] | None = None) -> Iterator[pd.DataFrame]:
-        names, counts, held = sent.value
-        known = known or (lambda ngrams: look_up(held, ngrams))
-        hasher = Hasher(lower=True)
-        for batch in batches:
-            for text, word, pairs in tokens(list(batch["text"]), hasher):
-                size = text[-1] - text[0] + 1
-                unique, place = np.unique(word, return_inverse=True)
-                at = np.minimum(np.searchsorted(names, unique), max(0, len(names) - 1))
-                sure = names[at] == unique if len(names) else np.zeros(len(unique), bool)
-                exact = np.where(sure, counts[at] if len(names) else 0, 0)
-                rough = known(unique)
-                single = (np.where(sure, exact, rough) + 1) / space
-                before = np.concatenate([place[np.flatnonzero(unique[place] == END)[:1]], place[:-1]])
-                seen, turn = np.unique(pairs, return_inverse=True)
-                context = np.maximum(np.where(sure, exact, rough), 1)[before]
-                follows = np.minimum(known(seen)[turn] / context, 1)
-                chance = PAIR_WEIGHT * follows + (1 - PAIR_WEIGHT) * single[place]
-                sums = [np.bincount(text - text[0], x, size) for x in (np.ones(len(text)), sure[place], np.log10(exact[place] + 1.0), np.log10(chance))]
-                rare = ~sure[place]
-                cuts = np.cumsum(np.bincount(text[rare] - text[0], minlength=size))[:-1]
-                yield pd.DataFrame({
-                    "doc_id": batch["doc_id"].iloc[text[0]: text[-1] + 1].to_numpy(), "row": batch["row"].iloc[text[0]: text[-1] + 1].to_numpy(),
-                    "n_tokens": sums[0].astype(np.int64), "n_sure": sums[1].astype(np.int64), "sure_sum": sums[2],
-                    "score": sums[3], "rare": np.split(word[rare].view(np.int64), cuts)})
-
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
-                       F.monotonically_increasing_id().alias("row"))
-    columns = "doc_id long, row long, n_tokens long, n_sure long, sure_sum double, score double, rare array<long>"
-    if whole:
-        measured = rows.mapInPandas(lambda batches: measure(batches), columns)
-    else:
-        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        part = F.pmod(F.xxhash64("row"), F.lit(size // PART_BYTES + 1)).alias("part")
-        texts = stored(rows.select("*", part), "texts")
-
-        def measure_part(group: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-            answers = answers.sort_values("ngram")
-            ngrams, counts = answers["ngram"].to_numpy(), answers["count"].to_numpy()
-            return pd.concat(measure(iter([group]), lambda asked: counts[np.searchsorted(ngrams, asked.view(np.int64))]))
-
-        measured = texts.groupBy("part").cogroup(known_counts(texts, model).groupBy("part")).applyInPandas(measure_part, columns)
-    measured = stored(measured, "scores")
+    segments, space = model.segments, float(model.total + model.distinct + 1)
+    sent = docs.sparkSession.sparkContext.broadcast([frequent(model.words), frequent(model.pairs)])
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = size // BLOCK_BYTES + 1
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    # Copies of a row lie in several partitions, and so in several blocks.
+    block = F.pmod(F.xxhash64("doc_id", "text", F.spark_partition_id()), F.lit(blocks)).alias("block")
+    texts = rows.select(block, "doc_id", "text").repartition(min(blocks, 1 << 16), "block")
+
+    def ask(group: pd.DataFrame) -> pd.DataFrame:
+        return by_segment(Block(group["text"], sent.value, segments).questions).assign(block=group["block"].iloc[0])
+
+    def answer(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        known = bloom.assemble([(0, bits) for bits in held["bits"]], 1)
+        for kind, name in enumerate(KINDS):
+            found = look_up(known, np.frombuffer(b"".join(asked[name]), "<u4"), kind).tobytes()
+            ends = (asked[name].map(len).cumsum() // 4).tolist()
+            asked[name] = [found[start:end] for start, end in zip([0, *ends], ends, strict=False)]
+        return asked
+
+    def measure(group: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        if group.empty:
+            return pd.DataFrame({"doc_id": []})
+        found, answers = Block(group["text"], sent.value, segments), answers.sort_values("segment")
+        least, most = [x.copy() for x in found.exact], found.exact[0].copy()
+        for kind, name in enumerate(KINDS):
+            known = np.frombuffer(b"".join(answers[name]), np.uint8)
+            least[kind][found.asked[kind]] = LEAST[known]
+            if not kind:
+                most[found.asked[0]] = MOST[known]
+        word, pairs, text = found.place[0], found.place[1], found.text
+        end = int(np.searchsorted(found.unique[0], END))  # every text has an end, and each begins behind one
+        before = np.append(end, word[:-1])
+        follows = np.minimum(least[1][pairs] / np.maximum(most, 1)[before], 1)
+        chance = PAIR_WEIGHT * follows + (1 - PAIR_WEIGHT) * ((least[0] + 1) / space)[word]
+        sure = np.ones(len(found.unique[0]), bool)
+        sure[found.asked[0]] = False
+        sums = [np.bincount(text, x, len(group)) for x in (np.ones(len(text)), sure[word], np.log10(found.exact[0] + 1)[word], np.log10(chance))]
+        rare = ~sure[word]
+        cuts = np.cumsum(np.bincount(text[rare], minlength=len(group)))[:-1]
+        return pd.DataFrame({
+            "doc_id": group["doc_id"].to_numpy(), "row": (int(group["block"].iloc[0]) << 32) + np.arange(len(group)),
+            "n_tokens": sums[0].astype(np.int64), "n_sure": sums[1].astype(np.int64), "sure_sum": sums[2], "score": sums[3],
+            "rare": np.split(found.unique[0][word[rare]].view(np.int64), cuts)})
+
+    questions = texts.groupBy("block").applyInPandas(ask, "segment int, words binary, pairs binary, block long")
+    answers = questions.groupBy("segment").cogroup(model.filter.groupBy("segment")).applyInPandas(
+        answer, "segment int, words binary, pairs binary, block long").withColumnRenamed("block", "asked_by")
+    measured = stored(texts.groupBy("block").cogroup(answers.groupBy("asked_by")).applyInPandas(
+        measure, "doc_id long, row long, n_tokens long, n_sure long, sure_sum double, score double, rare array<long>"), "scores")
     # Words that are not held by every worker are few per text; they meet their counts in a join.
-    rest = (measured.select("row", F.explode("rare").alias("word")).join(model.words, "word")
+    rest = (measured.select("row", F.explode("rare").alias("ngram")).join(model.words, "ngram")
             .groupBy("row").agg(F.count("*").alias("n_rest"), F.sum(F.log10(F.col("count") + 1.0)).alias("rest_sum")))
     none = F.lit(0)
     base = F.col("sure_sum") + F.coalesce("rest_sum", none) - F.col("n_tokens") * float(np.log10(space))
@@ -209,33 +242,16 @@ def score(docs: DataFrame, model: Model, most_bytes: int = FILTER_BYTES) -> Data
         "doc_id", "n_tokens", (F.col("n_sure") + F.coalesce("n_rest", none)).alias("n_known"), base.alias("base_score"), "score")
 
 
-def known_counts(texts: DataFrame, model: Model) -> DataFrame:
-    """What the filter's segments know of the n-grams in each part of the texts: ``part``, ``ngram``, ``count``."""
-    segments = model.segments
-
-    def ask(group: pd.DataFrame) -> pd.DataFrame:
-        found = [x for _, word, pairs in tokens(list(group["text"]), Hasher(lower=True)) for x in (word, pairs)]
-        ngrams = np.unique(np.concatenate(found)).view(np.int64)
-        return pd.DataFrame({"part": group["part"].iloc[0], "ngram": ngrams, "segment": ngrams % segments})
-
-    def answer(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        ngrams = asked["ngram"].to_numpy().view(np.uint64)
-        bits = bloom.assemble([(0, bits) for bits in held["bits"]], 1)
-        return pd.DataFrame({"part": asked["part"], "ngram": asked["ngram"], "count": look_up(bits, ngrams, np.zeros(len(ngrams), np.int64))})
-
-    asked = texts.groupBy("part").applyInPandas(ask, "part long, ngram long, segment int")
-    return asked.groupBy("segment").cogroup(model.filter.groupBy("segment")).applyInPandas(
-        answer, "part long, ngram long, count double")
-
-
-def frequent(words: DataFrame) -> pd.DataFrame:
-    """The most frequent words with their exact counts, sorted by hash and at most ``FREQUENT`` many."""
-    sizes = words.groupBy(F.floor(F.log2("count")).alias("power")).count().collect()
+def frequent(ngrams: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent n-grams with their exact counts, sorted and at most ``FREQUENT`` many."""
+    sizes = ngrams.groupBy(F.floor(F.log2("count")).alias("power")).count().collect()
     held, power = 0, 62
     for row in sorted(sizes, key=lambda r: -r["power"]):
         held += row["count"]
         if held > FREQUENT:
             break
         power = row["power"]
-    found = words.where(F.col("count") >= 1 << power).toPandas()
-    return found.iloc[np.argsort(found["word"].to_numpy().view(np.uint64))]
+    found = ngrams.where(F.col("count") >= 1 << power).toPandas()
+    keys = found["ngram"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], found["count"].to_numpy()[order]

@@ -8,9 +8,8 @@ from collections import Counter
 
 import numpy as np
 
-from lakeferry.llm import bloom, language, ngram_model, quality_model, quality_rules
+from lakeferry.llm import language, ngram_model, quality_model, quality_rules
 from lakeferry.llm.byte_network import ByteNetwork
-from lakeferry.llm.word_hashes import Hasher
 
 SPACES = r"[^\x20\x09-\x0D]+"
 
@@ -77,10 +76,34 @@ def test_language_model_base_score(odd, empty):
     assert {r["n_known"] for r in ngram_model.score(odd, ngram_model.train(empty)).collect()} == {0}
 
 
-def test_language_model_knows_what_it_saw_once(odd):
+def test_language_model_scores_match_plain_counts(spark, odd, monkeypatch):
+    """Counts up to 4 are kept exactly, so that scores can be worked out from the texts."""
+    monkeypatch.setattr(ngram_model, "BLOCK_BYTES", 30)  # many blocks
+    texts = ["a b c", "a b d", "a b a b", "x y", None, "", "new words a b", "D c"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    words, pairs = Counter(), Counter()
+    for text in texts[:6]:
+        row = [None, *(text or "").lower().split(), None]
+        words.update(row[1:])
+        pairs.update(zip(row, row[1:], strict=False))
+    space = sum(words.values()) + len(words) + 1
+    found = {row["doc_id"]: row["score"] for row in ngram_model.score(docs, ngram_model.train(docs.where("doc_id < 6"))).collect()}
+    for doc_id, text in enumerate(texts):
+        row = [None, *(text or "").lower().split(), None]
+        # All words are frequent enough to be known exactly; pairs are rounded down.
+        chances = [0.2 * min(1, {5: 4, 6: 6}.get(pairs[a, b], pairs[a, b]) / max(1, words[a])) + 0.8 * (words[b] + 1) / space
+                   for a, b in zip(row, row[1:], strict=False)]
+        assert math.isclose(found[doc_id], sum(map(math.log10, chances)), rel_tol=1e-9), text
+    assert (ngram_model.LEAST[:7] == [0, 1, 2, 3, 4, 6, 8]).all() and (ngram_model.MOST[:6] == [0, 1, 2, 3, 5, 7]).all()
+
+
+def test_language_model_asks_for_rare_words(odd, monkeypatch):
     model = ngram_model.train(odd)
-    held = bloom.assemble(model.filter.collect(), model.segments)
-    once = np.concatenate([pairs for _, _, pairs in ngram_model.tokens(["No id here, but words."], Hasher(lower=True))])
-    assert (ngram_model.look_up(held, once) >= 1).all()
-    whole, parts = (sorted(ngram_model.score(odd, model, most).collect(), key=str) for most in (1 << 28, 0))
-    assert len(whole) == 7 and whole == parts
+    known = sorted(ngram_model.score(odd, model).collect(), key=str)
+    monkeypatch.setattr(ngram_model, "FREQUENT", 0)
+    asked = sorted(ngram_model.score(odd, model).collect(), key=str)
+    assert len(known) == 7
+    for a, b in zip(known, asked, strict=True):
+        assert a[:3] == b[:3] and math.isclose(a["base_score"], b["base_score"])
+        # Either count of a chance may be off by the filter's step, which is 1.5.
+        assert 0 <= a["score"] - b["score"] + 1e-9 <= a["n_tokens"] * math.log10(1.5 ** 2) + 1e-6
