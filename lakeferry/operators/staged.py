@@ -34,6 +34,7 @@ from lakeferry.functions.types import is_integer_text
 from lakeferry.operators import descriptors as desc
 
 PART_NAME = r"^PART-([0-9]{3,})\.csv$"
+KNOWN_HEADER = "coalesce(exists(header, h -> array_contains(field_names, h)), false)"
 
 
 def from_binary_files(files: DataFrame) -> DataFrame:
@@ -71,27 +72,22 @@ def folder_descriptors(listing: DataFrame) -> DataFrame:
     return d.withColumn("bind", F.expr(bind))
 
 
-def classified_files(listing: DataFrame) -> DataFrame:
+def classified_files(listing: DataFrame, *keep: str) -> DataFrame:
     """Every .csv file with its folder descriptor, header and reject reason.
 
-    Only the header line is parsed here; full records are parsed for accepted
-    files only (``accepted_files``). ``content`` is kept for that step.
+    Headers are read where the files lie; only they are joined with the descriptors, not the contents, unless
+    ``keep`` names ``content``.
     """
+    utf8 = F.is_valid_utf8(F.col("content").cast("string"))
     files = listing.where(F.col("path").endswith(".csv")).select(
-        "path", paths.stage_folder_of(F.col("path")).alias("dataset_id"), "length", "content")
+        "path", paths.stage_folder_of(F.col("path")).alias("dataset_id"), "length", utf8.alias("utf8"),
+        csv_header_from_bytes(F.when((F.col("length") > 0) & utf8, F.col("content"))).alias("header"), *keep)
     d = folder_descriptors(listing).select("dataset_id", "field_names", "bind", "columns")
-    files = files.join(d, on="dataset_id", how="left")
-    files = files.withColumn("utf8", F.is_valid_utf8(F.col("content").cast("string")))
-    valid_text = F.col("utf8")
-    header = csv_header_from_bytes(F.when((F.col("length") > 0) & valid_text
-                                          & F.col("field_names").isNotNull(), F.col("content")))
-    files = files.withColumn("header", header)
-    known = F.expr("coalesce(exists(header, h -> array_contains(field_names, h)), false)")
     reason = (F.when(F.col("length") == 0, "empty")
-              .when(~valid_text, "not_utf8")
+              .when(~F.col("utf8"), "not_utf8")
               .when(F.col("field_names").isNull(), "no_descriptor")
-              .when(~known, "no_known_column"))
-    return files.withColumn("reason", reason).drop("utf8")
+              .when(~F.expr(KNOWN_HEADER), "no_known_column"))
+    return files.join(d, on="dataset_id", how="left").withColumn("reason", reason).drop("utf8")
 
 
 def invalid_staged_files(listing: DataFrame) -> DataFrame:
@@ -99,15 +95,20 @@ def invalid_staged_files(listing: DataFrame) -> DataFrame:
     return classified_files(listing).where(F.col("reason").isNotNull()).select("path", "dataset_id", "reason")
 
 
+def accepted_headers(listing: DataFrame) -> DataFrame:
+    """Accepted parts with their header and the folder's column binding, without their contents."""
+    return classified_files(listing).where(F.col("reason").isNull()).drop("reason")
+
+
 def accepted_files(listing: DataFrame) -> DataFrame:
     """Accepted parts with header, records and the folder's column binding."""
-    acc = classified_files(listing).where(F.col("reason").isNull()).drop("reason")
+    acc = classified_files(listing, "content").where(F.col("reason").isNull()).drop("reason")
     return acc.withColumn("records", csv_records_from_bytes(F.col("content"))).drop("content")
 
 
 def header_groups(listing: DataFrame) -> DataFrame:
     """Accepted parts grouped by their exact header."""
-    acc = accepted_files(listing)
+    acc = accepted_headers(listing)
     g = acc.groupBy("dataset_id", "header").agg(F.count(F.lit(1)).alias("files"),
                                                F.first("field_names").alias("field_names"))
     return g.select("dataset_id", "header", "files",
@@ -116,7 +117,7 @@ def header_groups(listing: DataFrame) -> DataFrame:
 
 def header_mismatches(listing: DataFrame) -> DataFrame:
     """How each accepted part's header departs from the descriptor's columns."""
-    acc = accepted_files(listing).where(F.col("header") != F.col("field_names"))
+    acc = accepted_headers(listing).where(F.col("header") != F.col("field_names"))
     return acc.select(
         "path", "dataset_id",
         F.expr("filter(field_names, f -> NOT array_contains(header, f))").alias("missing"),
@@ -147,7 +148,7 @@ def bound_values(listing: DataFrame) -> DataFrame:
 
 def _dataset_columns(listing: DataFrame) -> DataFrame:
     """(dataset_id, column) pairs of every dataset with at least one accepted part."""
-    acc = accepted_files(listing).select("dataset_id", "bind").dropDuplicates(["dataset_id"])
+    acc = accepted_headers(listing).select("dataset_id", "bind").dropDuplicates(["dataset_id"])
     return acc.select("dataset_id", F.explode("bind").alias("c")).select(
         "dataset_id", F.col("c.field_name").alias("field_name"),
         F.col("c.data_type_name").alias("data_type_name"), F.col("c.spark_type").alias("spark_type"),
@@ -161,24 +162,47 @@ def cast_failures(listing: DataFrame) -> DataFrame:
         "path", "dataset_id", "record", "field_name", "spark_type", "value")
 
 
+def field_counts(listing: DataFrame) -> DataFrame:
+    """Records and values of every field that staged parts carry, by dataset and header.
+
+    Columns: dataset_id, header, field_name, records, non_null and all_integer (of the values). Parts are parsed and counted
+    where they lie, before anything is joined with them: what is shuffled is a row per task, header and field. Of a
+    name that a header repeats, the first column counts.
+    """
+    content = F.when(F.is_valid_utf8(F.col("content").cast("string")), F.col("content"))
+    files = listing.where(F.col("path").endswith(".csv") & (F.col("length") > 0)).select(
+        paths.stage_folder_of(F.col("path")).alias("dataset_id"), csv_records_from_bytes(content).alias("records"))
+    # Positions are looked up once per part.
+    fields = F.expr("transform(array_distinct(records[0]), h -> struct(h AS name, CAST(array_position(records[0], h) AS INT) AS at))")
+    parts = files.where("size(records) > 1").select(
+        "dataset_id", F.col("records")[0].alias("header"), fields.alias("fields"), F.expr("slice(records, 2, size(records))").alias("records"))
+    rows = parts.select("dataset_id", "header", "fields", F.explode("records").alias("rec"))
+    cells = rows.select("dataset_id", "header", "rec", F.explode("fields").alias("field")).select(
+        "dataset_id", "header", F.col("field.name").alias("field_name"), F.expr("nullif(try_element_at(rec, field.at), '')").alias("value"))
+    return cells.groupBy("dataset_id", "header", "field_name").agg(
+        F.count(F.lit(1)).alias("records"), F.count("value").alias("non_null"),
+        F.bool_and(F.when(F.col("value").isNotNull(), F.expr(is_integer_text("value")))).alias("all_integer"))
+
+
 def null_profile(listing: DataFrame) -> DataFrame:
     """Nulls and filled values of every descriptor column over the staged rows."""
-    v = bound_values(listing)
-    agg = v.groupBy("dataset_id", "field_name").agg(
-        F.count(F.lit(1)).alias("records"), F.count("value").alias("non_null"))
-    out = _dataset_columns(listing).join(agg, ["dataset_id", "field_name"], "left")
-    records = F.coalesce("records", F.lit(0)).cast("long")
-    non_null = F.coalesce("non_null", F.lit(0)).cast("long")
+    by_header = field_counts(listing).groupBy("dataset_id", "header").agg(
+        F.max("records").alias("records"), F.map_from_entries(F.collect_list(F.struct("field_name", "non_null"))).alias("filled"))
+    known = folder_descriptors(listing).select("dataset_id", "field_names", "bind")
+    columns = by_header.join(known, "dataset_id").where(KNOWN_HEADER).select(
+        "dataset_id", "records", "filled", F.explode("bind.field_name").alias("field_name"))
+    counts = columns.groupBy("dataset_id", "field_name").agg(
+        F.sum("records").alias("records"), F.sum(F.try_element_at("filled", "field_name")).alias("non_null"))
+    out = _dataset_columns(listing).join(counts, ["dataset_id", "field_name"], "left")
+    records, non_null = (F.coalesce(name, F.lit(0)).cast("long") for name in ("records", "non_null"))
     return out.select("dataset_id", "field_name", records.alias("records"),
                       (records - non_null).alias("nulls"), non_null.alias("non_null"))
 
 
 def integer_profile_data(listing: DataFrame) -> DataFrame:
     """Whether each 'number' column's staged values are all integers, against the descriptor."""
-    v = bound_values(listing).where(F.col("data_type_name") == "number")
-    agg = v.where(F.col("value").isNotNull()).groupBy("dataset_id", "field_name").agg(
-        F.count(F.lit(1)).alias("value_count"),
-        F.bool_and(F.expr(is_integer_text("value"))).alias("all_int"))
+    agg = field_counts(listing).groupBy("dataset_id", "field_name").agg(
+        F.sum("non_null").alias("value_count"), F.bool_and("all_integer").alias("all_int"))
     cols = _dataset_columns(listing).where(F.col("data_type_name") == "number")
     out = cols.join(agg, ["dataset_id", "field_name"], "left")
     all_int = F.coalesce("all_int", F.lit(True))
@@ -279,15 +303,19 @@ def union_by_name(listing: DataFrame, dataset_id: str) -> DataFrame:
 
     Duplicates are kept; a column a part lacks is NULL and a column the
     descriptor does not name is dropped. Columns follow the descriptor's order,
-    after ``_path`` and ``_record`` (1-based record number in the part).
+    after ``_path`` and ``_record`` (1-based record number in the part). The
+    binding is known when the parts are read, so nothing is shuffled.
     """
-    binding = dataset_binding(listing, dataset_id)
-    acc = accepted_files(listing).where(F.col("dataset_id") == dataset_id)
-    rows = acc.select("path", "header", F.posexplode(
-        F.expr("slice(records, 2, greatest(size(records) - 1, 0))")).alias("i", "rec"))
-    cols = [F.expr("nullif(try_element_at(rec, CAST(nullif(array_position(header, "
-                   f"{desc.sql_literal(name)}), 0) AS INT)), '')").alias(name) for name, _ in binding]
-    return rows.select(F.col("path").alias("_path"), (F.col("i") + 1).cast("long").alias("_record"), *cols)
+    names = [name for name, _ in dataset_binding(listing, dataset_id)]
+    content = F.when(F.is_valid_utf8(F.col("content").cast("string")), F.col("content"))
+    parts = listing.where(F.col("path").endswith(".csv") & (paths.stage_folder_of(F.col("path")) == dataset_id) & (F.col("length") > 0))
+    literals = ", ".join(desc.sql_literal(name) for name in names)
+    # Positions are looked up once per part; none is found for a column that the part lacks.
+    at = F.expr(f"transform(array({literals}), n -> CAST(nullif(array_position(records[0], n), 0) AS INT))")
+    rows = parts.select("path", csv_records_from_bytes(content).alias("records")).select("path", "records", at.alias("at")).where(
+        "exists(at, i -> i IS NOT NULL)").select("path", "at", F.posexplode(F.expr("slice(records, 2, size(records))")).alias("i", "rec"))
+    return rows.select(F.col("path").alias("_path"), (F.col("i") + 1).cast("long").alias("_record"),
+                       *[F.expr(f"nullif(try_element_at(rec, at[{i}]), '')").alias(name) for i, name in enumerate(names)])
 
 
 def typed_csv_scan(listing: DataFrame, dataset_id: str, keep_path: bool = False) -> DataFrame:
