@@ -1,7 +1,7 @@
 """Catalog category suggestion: words of a descriptor vote for categories.
 
 Words of a dataset's name and of its whole description
-(lower-cased, so case never changes a prediction; each word once) vote for the categories they appeared with in labelled
+(lower-cased, so case never changes a prediction; each word once, but those of the name twice) vote for the categories they appeared with in labelled
 descriptors. Everything is a Spark aggregation or a join on words:
 
 - word counts per (fold, category, word) from labelled descriptors, where the
@@ -34,13 +34,16 @@ TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
 
 def labelled_documents(descriptors: DataFrame, folds: int = 1024) -> DataFrame:
     d = desc.with_document(desc.latest_good_descriptors(descriptors))
-    description = F.expr(json_string(desc.DOC, "$.description"))
-    text = F.lower(F.concat_ws(" ", F.expr(json_string(desc.DOC, "$.name")), description))
+    name, description = (F.filter(F.split(F.lower(F.expr(json_string(desc.DOC, key))), TOKEN_SPLIT), lambda w: w != "")
+                         for key in ("$.name", "$.description"))
+    none = F.array().cast("array<string>")
+    # A word of the name also counts as such: descriptions hold words of all kinds.
+    words = F.concat(*[F.coalesce(part, none) for part in (name, description, F.transform(name, lambda w: F.concat(F.lit("name "), w)))])
     return d.select(
         "domain", "dataset_id",
         F.expr(json_string(desc.DOC, "$.category")).alias("label"),
         F.pmod(F.xxhash64("dataset_id"), F.lit(folds)).cast("int").alias("fold"),
-        F.array_distinct(F.filter(F.split(text, TOKEN_SPLIT), lambda w: w != "")).alias("words"))
+        F.array_distinct(words).alias("words"))
 
 
 def category_suggestion(descriptors: DataFrame, folds: int = 1024) -> DataFrame:
@@ -54,15 +57,19 @@ def category_suggestion(descriptors: DataFrame, folds: int = 1024) -> DataFrame:
     # documents per label: per fold and total
     df_ = train.groupBy("label", "fold").agg(F.count(F.lit(1)).alias("d_f"))
     dt_ = df_.groupBy("label").agg(F.sum("d_f").alias("d_t"))
-    # 1 for a word of one category only, near 0 for filler words that all of them use
-    purity = wt.groupBy("word").agg((F.sum(F.pow("c_t", F.lit(2))) / F.pow(F.sum("c_t"), F.lit(2))).alias("purity"))
-    top_label = dt_.orderBy(F.col("d_t").desc(), F.col("label")).first()
+    # sums and squares of a word's counts over the categories, and what a fold adds to them
+    sums = wt.groupBy("word").agg(F.sum("c_t").alias("s_t"), F.sum(F.col("c_t") * F.col("c_t")).alias("q_t"))
+    own = wf.join(wt, ["label", "word"]).groupBy("word", F.col("fold").alias("held")).agg(
+        F.sum("c_f").alias("s_f"), F.sum(F.col("c_f") * (2 * F.col("c_t") - F.col("c_f"))).alias("q_f"))
 
     # each document's words, and its held-out fold (-1: use every fold)
     q = docs.select("domain", "dataset_id", "label", "words",
                     F.when(F.col("label").isNotNull(), F.col("fold")).otherwise(F.lit(-1)).alias("held"))
     qw = q.select("domain", "dataset_id", "held", F.explode("words").alias("word"))
-    hits = (qw.join(wt.join(purity, "word"), "word")
+    # 1 for a word of one category only, near 0 for filler words that all of them use; the held-out fold does not count
+    qw = qw.join(sums, "word").join(own, ["word", "held"], "left").withColumn("purity", F.try_divide(
+        F.col("q_t") - F.coalesce("q_f", F.lit(0)), F.pow(F.col("s_t") - F.coalesce("s_f", F.lit(0)), F.lit(2))))
+    hits = (qw.join(wt, "word")
             .join(wf.withColumnRenamed("fold", "held"), ["label", "word", "held"], "left")
             .withColumn("c", F.col("c_t") - F.coalesce("c_f", F.lit(0)))
             .where(F.col("c") > 0))
@@ -75,9 +82,22 @@ def category_suggestion(descriptors: DataFrame, folds: int = 1024) -> DataFrame:
     best = latest_by(scored, ["domain", "dataset_id"], ["score", "label"], [])
     out = q.join(best.select("domain", "dataset_id", F.col("label").alias("predicted")),
                  ["domain", "dataset_id"], "left")
-    fallback = F.lit(top_label["label"] if top_label else None)
+    out = out.join(most_frequent(dt_, df_), "held", "left")
     return out.select("domain", "dataset_id", F.col("label").isNotNull().alias("labeled"),
-                      F.coalesce("predicted", fallback).alias("predicted"))
+                      F.coalesce("predicted", "fallback").alias("predicted"))
+
+
+def most_frequent(totals: DataFrame, by_fold: DataFrame) -> DataFrame:
+    """The most frequent category without each held-out fold, and with all of them (-1): ``held``, ``fallback``.
+
+    Only the counts of categories reach the driver, by fold.
+    """
+    counts = {row["label"]: row["d_t"] for row in totals.collect()}
+    held: dict[int, dict[str, int]] = {-1: {}}
+    for row in by_fold.collect():
+        held.setdefault(row["fold"], {})[row["label"]] = row["d_f"]
+    best = [(fold, min(counts, key=lambda label: (own.get(label, 0) - counts[label], label), default=None)) for fold, own in held.items()]
+    return totals.sparkSession.createDataFrame(best, "held int, fallback string")
 
 
 def held_out_accuracy(suggestions: DataFrame, descriptors: DataFrame) -> float:
