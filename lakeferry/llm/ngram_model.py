@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,7 @@ from lakeferry.llm.word_hashes import BASE, END, NEXT, Hasher, mixed
 STEP = 1.5
 BITS_PER_WORD = 12  # of a training text
 BLOCK_BYTES = 1 << 23  # of texts that are scored together
+GROUPS = 10  # of about a megabyte of text whose counts are added up before they are shuffled
 FREQUENT = 1 << 18  # words, and pairs, whose exact counts every worker holds
 OFTEN = 256  # times that a pair must occur to be among them
 PAIR_WEIGHT = 0.2
@@ -89,18 +91,20 @@ def by_segment(found: dict[str, tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
 
 
 def count_ngrams(docs: DataFrame, segments: int) -> DataFrame:
-    """Counts of words and pairs, added up within each batch and gathered by segment."""
+    """Counts of words and pairs, added up over some megabytes of text and gathered by segment."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = Hasher(lower=True)
         for batch in batches:
-            groups, found = list(tokens(list(batch.iloc[:, 0]), hasher)), {}
-            for kind, name in enumerate(KINDS):
-                ngrams, counts = np.unique(np.concatenate([group[kind + 1] for group in groups]), return_counts=True)
-                homes = ngrams % np.uint64(segments)
-                order = np.argsort(homes, kind="stable")
-                found[name] = homes[order], upper(ngrams)[order] if kind else ngrams[order]
-                found[f"{name}_counts"] = homes[order], counts[order].astype("<u4")
-            yield by_segment(found)
+            groups = (group[1:] for group in tokens(list(batch.iloc[:, 0]), hasher))
+            while some := list(islice(groups, GROUPS)):
+                found = {}
+                for kind, name in enumerate(KINDS):
+                    ngrams, counts = np.unique(np.concatenate([group[kind] for group in some]), return_counts=True)
+                    homes = ngrams % np.uint64(segments)
+                    order = np.argsort(homes, kind="stable")
+                    found[name] = homes[order], upper(ngrams)[order] if kind else ngrams[order]
+                    found[f"{name}_counts"] = homes[order], counts[order].astype("<u4")
+                yield by_segment(found)
 
     return docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
         count, "segment int, words binary, words_counts binary, pairs binary, pairs_counts binary")
