@@ -4,7 +4,7 @@ Each line of a text is judged on its own by three rules:
 
 * punctuation: it holds a finished sentence and carries no more than three marks on two words;
 * navigation: it is not a list of short entries between separators such as ``|`` or ``>``;
-* boilerplate: it holds none of the stock phrases of site footers, banners and licences.
+* boilerplate: it is no short line with a stock phrase of site footers, banners and licences.
 
 Lines that fail are removed. A document is rejected when less than ``min_left`` of its text
 is left, when it has too few words, or when runs of its own words repeat too much.
@@ -27,6 +27,8 @@ FINISHED = r"[.!?…。！？][\p{Pe}\p{Pf}\"']*(\s|$)"
 SEPARATORS = r"[|»›•·>]"
 HAS_WORD = r"[^ \t-\r]"
 
+SHORT_LINE = 40  # words; a longer line is prose, whatever phrases it holds
+
 # Stock phrases of footers, banners and licence lines, in lower case.
 BOILERPLATE = [
     "all rights reserved",
@@ -52,7 +54,7 @@ def line_passes(line: Column) -> Column:
     # Separators are marks too, so most lines need only the first count.
     few_marks = let(F.regexp_count(line, F.lit(MARKS)), lambda marks: (marks * 2 <= words * 3) & (
         (marks * 4 < words) | few_separators))
-    return ~line.rlike(HAS_WORD) | (line.rlike(FINISHED) & few_marks & ~stock)
+    return ~line.rlike(HAS_WORD) | (line.rlike(FINISHED) & few_marks & ((words > SHORT_LINE) | ~stock))
 
 
 def repeated_run_words(words: Column) -> Column:

@@ -40,6 +40,14 @@ def test_quality_rules(spark, odd, empty):
     assert quality_rules.apply_rules(empty).count() == 0
 
 
+def test_a_stock_phrase_removes_a_short_line_only(spark):
+    # Made up for the test: a text on one line with a phrase at its end, and the phrase on a line of its own.
+    prose = " ".join(f"Sentence number {i} says something new about topic {i * i}." for i in range(60))
+    texts = [f"{prose} Click here to read more.", f"{prose}\nClick here to read more."]
+    rows = quality_rules.apply_rules(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc.doc_id").collect()
+    assert [(row["kept"], row["clean_text"]) for row in rows] == [(True, texts[0]), (True, prose)]
+
+
 def test_language_and_quality_models(spark, odd, empty):
     # Two made-up languages, and made-up junk.
     texts = [(1000 + i, "lorum ipsa dolet amis " * (i % 5 + 1), "aa") for i in range(40)] + [
