@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.llm import decontamination, packing, quality_rules, simhash, substring_dedup
-from lakeferry.llm.columns import with_text
+from lakeferry.llm.columns import packed, with_text
 from lakeferry.llm.queries import sequences_of, table
 from lakeferry.llm.storage import stored
 
@@ -24,11 +24,21 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return judged.select(*with_text(docs, F.col("clean_text")))
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """Rows as ``doc``, with a ``key`` that also tells rows without an id, or with the same one, apart by their texts."""
+    return packed(docs, F.xxhash64("doc_id", "text").alias("key"))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of near copies; documents without an id stay."""
-    groups = simhash.near_duplicates(docs.select("doc_id", "text"), words_in_shingle=3, radius=3)
-    extra = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id", "text"]).join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of every group of near copies: the one with the smallest id. Repeated rows count once."""
+    rows = keyed(docs)
+    groups = simhash.near_duplicates(rows.select(F.col("key").alias("doc_id"), "doc.text"), words_in_shingle=3, radius=3)
+    shared = groups.where("component_id <> doc_id").select("component_id").distinct()
+    members = groups.join(shared, "component_id").select("component_id", F.col("doc_id").alias("key")).distinct().join(
+        rows.select("key", "doc.doc_id").distinct(), "key")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"].alias("first"))
+    extra = members.join(first, "component_id").where("key <> first").select("key").distinct()
+    return rows.dropDuplicates(["key"]).join(extra, "key", "left_anti").select("doc.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,9 +48,10 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold benchmark items."""
-    leaks = decontamination.find_leaks(docs, table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold benchmark items, also those without an id."""
+    rows = keyed(docs)
+    leaks = decontamination.find_leaks(rows.select(F.col("key").alias("doc_id"), "doc.text"), table(spark, sf_dir, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
