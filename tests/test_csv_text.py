@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -57,3 +58,18 @@ def test_a_record_with_only_a_null_stays_a_record(spark):
     line = csv_text.render_csv_line(F.array(F.lit(None).cast("string")))
     written = spark.range(1).select(line.alias("line")).first()["line"]
     assert csv_text.split_csv_document(f"a\n{written}\n") == [["a"], [""]]
+
+
+def test_records_are_handed_on_before_a_whole_batch_is_split():
+    texts = ["a\n1\n", None, "", "a\n2\n3\n", "a\n4\n"]
+    chunks = list(csv_text.split_in_chunks(iter([pa.array(texts), pa.array([], pa.string())]), split_csv_document, chunk_bytes=8))
+    assert [len(chunk) for chunk in chunks] == [4, 1, 0]
+    assert [records for chunk in chunks for records in chunk.to_pylist()] == [split_csv_document(text) for text in texts]
+
+
+def test_records_are_counted_as_they_are_split(spark):
+    texts = [None, "", "a,b\n", '\ufeff"a"\r\n"x\r\ny"\r\n\r\n"q""uote"\n', "a\n1\n2"]
+    rows = spark.createDataFrame([(text,) for text in texts], "t string").select(
+        csv_text.csv_record_count(F.col("t")).alias("n"), csv_text.csv_records(F.col("t")).alias("records")).collect()
+    assert [row["n"] for row in rows] == [None, 0, 1, 3, 3]
+    assert [row["records"] for row in rows] == [split_csv_document(text) for text in texts]
