@@ -7,7 +7,10 @@ import json
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from lakeferry.operators import staged as stg
+from lakeferry.plans import tables, versions
 
 SCHEMA = "path string, modification_time timestamp_ntz, length bigint, content binary"
 ROOT = "s3a://lake/stage"
@@ -100,3 +103,31 @@ def test_top_values_match_brute_force(spark):
         best = sorted(c.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
         for rank, (item, n) in enumerate(best, start=1):
             assert got[(g, rank)] == (item, n)
+
+
+@pytest.fixture
+def joins_by_shuffle(spark):
+    """A session that keeps the planned shuffles, as large tables do."""
+    conf = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def one_folder(spark):
+    parts = [f(f"abcd-0001/PART-{i:03}.csv", f"n,s\n{i},a\n".encode()) for i in range(40)]
+    return spark.createDataFrame([f("abcd-0001/metadata.json", json.dumps(DESCRIPTOR).encode()), *parts], SCHEMA)
+
+
+def test_a_large_folder_is_read_by_many_tasks(spark, joins_by_shuffle):
+    read = stg.accepted_files(one_folder(spark)).select("path", F.spark_partition_id().alias("task")).collect()
+    assert len(read) == 40 and len({row["task"] for row in read}) > 1
+
+
+def test_a_large_dataset_is_written_by_many_tasks(spark, joins_by_shuffle, scratch):
+    report = tables.publish_stage(spark, "", "", scratch, "data.example.org", listing=one_folder(spark)).first()
+    table = versions.read(spark, report["table_dir"])
+    assert table.count() == 40 and len(table.inputFiles()) > 1
