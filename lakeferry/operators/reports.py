@@ -18,9 +18,7 @@ def chosen_rows(pages: DataFrame) -> DataFrame:
     decoded.
     """
     chosen = chosen_requests(pages).select("request_id", "domain")
-    acc = accepted_pages(pages).drop("domain").join(chosen, on="request_id", how="left_semi")
-    rows = decode_accepted(acc)
-    return rows.join(chosen, on="request_id")
+    return decode_accepted(accepted_pages(pages).drop("domain").join(chosen, on="request_id"), carry=("domain",))
 
 
 def page_field_coverage(pages: DataFrame, descriptors: DataFrame) -> DataFrame:

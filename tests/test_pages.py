@@ -123,3 +123,17 @@ def test_numbers_stay_as_written(spark):
         {"a": "1.50", "b": "1e3", "c": "-0.12345678901234567890", "d": "2.50, -7", "e": 'say "3.0" \\', "f": None, "g": "true"},
         {"p": '{"type":"Point","coordinates":[-87.10,41e0]}', "é": "12345678901234567890123", "x": "[]", "t": "\x015 and 6"}, {}]
     assert rows[1][0] == [] and rows[2][0] is None
+
+
+def test_pages_are_parsed_once(spark, crawl, capsys):
+    def steps(rows) -> tuple[int, int]:
+        """How often a plan parses CSV pages, and JSON pages."""
+        capsys.readouterr()
+        rows.explain(extended=True)
+        plan = capsys.readouterr().out.split("== Physical Plan ==")[1]
+        return plan.count("ArrowEvalPython"), plan.count("from_json(")
+
+    assert steps(pg.decode_pages(crawl)) == (1, 1)
+    counted = pg.with_row_counts(pg.accepted_pages(crawl)).where("n_rows > 0")
+    assert steps(counted)[0] == 1
+    assert steps(pg.find_dataset_end(crawl))[0] == steps(pg.resume_requests(crawl))[0] == 0  # read from saved counts
