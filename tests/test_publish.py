@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeferry.plans import versions
-from lakeferry.plans.publish import publish_table
+from lakeferry.plans.publish import publish_table, register_table
 
 
 def test_a_failed_write_leaves_the_old_table(spark, scratch):
@@ -33,3 +33,15 @@ def test_older_versions_stay_readable(spark, scratch):
     publish_table(spark.range(0), table)
     assert versions.read(spark, table).count() == 0
     assert [(v.number, v.rows) for v in versions.history(spark, table)] == [(0, 5), (1, 2), (2, 0)]
+
+
+def test_tables_with_a_known_schema_are_registered_without_a_job(spark, scratch):
+    rows = spark.range(5)
+    rows.write.parquet(f"{scratch}/rows")
+    spark.sparkContext.setJobGroup("register", "")
+    try:
+        register_table(spark, "lakeferry_known_schema_test", f"{scratch}/rows", "It's a test", rows.schema)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert list(spark.sparkContext.statusTracker().getJobIdsForGroup("register")) == []
+    assert spark.table("lakeferry_known_schema_test").count() == 5

@@ -39,6 +39,15 @@ def test_every_part_is_one_file_with_its_header_first(spark, scratch):
     assert seen.value == 4  # each row was worked out once
 
 
+def test_whole_parts_are_staged_without_a_shuffle(spark, scratch):
+    parts = spark.createDataFrame([
+        ("a", 0, ["x", "y"], [["1", 'say "hi"'], [None, "two\nlines"]]), ("a", 1, ["x"], [[None]]), ("b", 0, ["x"], []), ("b", 1, [], None)],
+        "dataset_id string, part int, header array<string>, rows array<array<string>>")
+    stage.stage_parts(parts, f"{scratch}/run")
+    assert texts(f"{scratch}/run") == {
+        "dataset_id=a/part=0": '"x","y"\n"1","say ""hi"""\n,"two\nlines"\n', "dataset_id=a/part=1": '"x"\n""\n'}
+
+
 def test_descriptor_copies_are_replaced_and_read_back(spark, scratch):
     def save(documents: dict[str, str]) -> None:
         stage.save_descriptor_copies(spark.createDataFrame(list(documents.items()), "dataset_id string, raw string"), f"{scratch}/documents")
