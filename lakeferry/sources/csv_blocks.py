@@ -22,7 +22,7 @@ from pyarrow import NativeFile
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeferry.functions.csv_text import csv_reader
+from lakeferry.functions.csv_text import CHUNK_BYTES, csv_reader
 from lakeferry.sources.files import open_store
 
 BLOCK = 1 << 25  # bytes
@@ -36,7 +36,7 @@ def record_ends(data: bytes, inside: bool, before: bytes) -> tuple[np.ndarray, n
     ``inside`` says whether the data starts in quotes; ``before`` are the two bytes in front of it.
     """
     found = np.frombuffer(before + data, np.uint8)
-    quotes = np.cumsum(found[2:] == QUOTE) + inside
+    quotes = np.cumsum(found[2:] == QUOTE, dtype=np.uint8) + np.uint8(inside)  # only odd or even counts, also past 255
     places = np.flatnonzero((found[2:] == LINE) & (quotes % 2 == 0))
     blank = (found[places + 1] == LINE) | ((found[places + 1] == RETURN) & (found[places] == LINE))
     return places, ~blank
@@ -99,12 +99,13 @@ def read_large_csv(spark: SparkSession, path: str, block_size: int = BLOCK) -> t
             for batch in batches:
                 for row in batch.itertuples():
                     skipped, text = owned_text(file, row.block * block_size, block_size, row.starts_inside)
-                    first, held = row.records + skipped, []
+                    first, held, size = row.records + skipped, [], 0
                     for number, record in enumerate(filter(None, csv_reader(text.removeprefix("\ufeff") if row.block == 0 else text)), first):
                         held.append((number, [value or None for value in record]))
-                        if len(held) == 10_000:
+                        size += sum(map(len, record))
+                        if len(held) == 10_000 or size >= CHUNK_BYTES:
                             yield pd.DataFrame(held, columns=["record", "values"])
-                            held = []
+                            held, size = [], 0
                     yield pd.DataFrame(held, columns=["record", "values"])
 
     scanned = spark.range(0, blocks, 1, max(1, blocks)).withColumnRenamed("id", "block").mapInPandas(
