@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.llm.columns import lower_ascii, packed
+from lakeferry.session import fresh_dir
 
 GRAMS = (3, 4, 5)
 FEATURES = 1 << 16
@@ -58,10 +59,16 @@ def features(urls: DataFrame) -> DataFrame:
 
 
 def train(labelled: DataFrame, strength: float = 0.001) -> LogisticRegressionModel:
-    """Fit on ``url`` and ``blocked`` (boolean); ``strength`` is the weight of the L2 penalty."""
+    """Fit on ``url`` and ``blocked`` (boolean); ``strength`` is the weight of the L2 penalty.
+
+    The model is saved and loaded, which leaves its training summary behind. The summary holds the session, which cannot
+    be sent to tasks once the session has observed a query.
+    """
     host, path = url_parts(F.col("url"))
     rows = features(labelled.select(host.alias("host"), path.alias("path"), F.col("blocked").cast("double").alias("label")))
-    return LogisticRegression(regParam=strength, standardization=False, maxIter=50).fit(rows)
+    saved = fresh_dir(labelled.sparkSession, "url-model")
+    LogisticRegression(regParam=strength, standardization=False, maxIter=50).fit(rows).save(saved)
+    return LogisticRegressionModel.load(saved)
 
 
 def judge(pages: DataFrame, model: LogisticRegressionModel, rules: list[Rule]) -> DataFrame:
